@@ -53,3 +53,14 @@ def split_cells(line: Column) -> Column:
 
 def clean_cells(cells: Column) -> Column:
     return F.transform(cells, clean_cell)
+
+
+def computed_once(df, keep: list[str], columns: dict):
+    """Add ``columns``, each evaluated once per row.
+
+    The optimizer inlines a projected expression into every filter and
+    expression that uses it, which re-decodes a whole file or re-splits a whole
+    line many times over. Producing the columns from a one-element ``inline``
+    generator keeps them as computed values that nothing can inline.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))

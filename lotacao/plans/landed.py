@@ -25,7 +25,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class LandedData:
-    """Lineage over a folder holding report_files, population_files and states."""
+    """Lineage over a folder holding report_files, population_files and states.
+
+    Tables can be passed in instead; ``landed`` is one table of every landed
+    file (for example a ``binaryFile`` listing of a landing folder), routed by
+    content into metric and population exports.
+    """
 
     def __init__(
         self,
@@ -35,6 +40,7 @@ class LandedData:
         report_files: DataFrame | None = None,
         population_files: DataFrame | None = None,
         states: DataFrame | None = None,
+        landed: DataFrame | None = None,
         year: int = quality.CLOSED_YEAR,
         threshold: float = quality.DEFAULT_THRESHOLD,
     ):
@@ -43,18 +49,23 @@ class LandedData:
         self._report_files = report_files
         self._population_files = population_files
         self._states = states
+        self._landed = landed
         self.year = year
         self.threshold = threshold
 
     # Landed tables.
     @cached_property
     def report_files(self) -> DataFrame:
+        if self._landed is not None:
+            return self._landed.select("path", "modified", "length", "content")
         if self._report_files is not None:
             return self._report_files.select("path", "modified", "length", "content")
         return landing.read_landed_table(self.spark, f"{self.folder}/{REPORT_FILES}.parquet")
 
     @cached_property
     def population_files(self) -> DataFrame:
+        if self._landed is not None:
+            return self._landed.select("path", "modified", "length", "content")
         if self._population_files is not None:
             return self._population_files.select("path", "modified", "length", "content")
         return landing.read_landed_table(self.spark, f"{self.folder}/{POPULATION_FILES}.parquet")
@@ -67,6 +78,8 @@ class LandedData:
 
     @cached_property
     def files(self) -> DataFrame:
+        if self._landed is not None:
+            return self.report_files
         return landing.landed_files(self.report_files, self.population_files)
 
     # Routing.
@@ -76,10 +89,14 @@ class LandedData:
 
     @cached_property
     def population_routed(self) -> DataFrame:
+        if self._landed is not None:
+            return self.report_routed
         return landing.routed_files(self.population_files)
 
     @cached_property
     def routed(self) -> DataFrame:
+        if self._landed is not None:
+            return self.report_routed
         return landing.routed_files(self.files)
 
     @cached_property

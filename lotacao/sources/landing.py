@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotacao.functions.ordering import with_position
-from lotacao.functions.text import decoded_text, strip_blanks, text_lines
+from lotacao.functions.text import computed_once, decoded_text, strip_blanks, text_lines
 
 LANDED_SCHEMA = "path string, modified timestamp, length bigint, content binary"
 
@@ -62,8 +62,13 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_landed_table(spark: SparkSession, path: str) -> DataFrame:
-    """A landed-file table stored as Parquet with the ``binaryFile`` columns."""
-    return spark.read.parquet(path).select("path", "modified", "length", "content")
+    """A landed-file table stored as Parquet with the ``binaryFile`` columns.
+
+    ``modified`` is typed as a session-zone timestamp, as ``binaryFile`` gives it.
+    """
+    return spark.read.parquet(path).select(
+        "path", F.col("modified").cast("timestamp").alias("modified"), "length", "content"
+    )
 
 
 def landed_files(*tables: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def discover_files(files: DataFrame) -> DataFrame:
 
 def with_lines(files: DataFrame) -> DataFrame:
     """Add ``lines``: the decoded text split into lines (LF, trailing CR removed)."""
-    return files.withColumn("lines", text_lines(decoded_text("content")))
+    return computed_once(files, files.columns, {"lines": text_lines(decoded_text("content"))})
 
 
 def sniff_headers(files: DataFrame) -> DataFrame:
@@ -137,4 +142,5 @@ def routed_files(files: DataFrame) -> DataFrame:
     lined = with_lines(csv_files(files)).drop("content")
     first = strip_blanks(F.try_element_at("lines", F.lit(1)))
     second = strip_blanks(F.try_element_at("lines", F.lit(2)))
-    return lined.withColumn("metrica", route_on(first, second))
+    heads = computed_once(lined, lined.columns, {"_l1": first, "_l2": second})
+    return heads.withColumn("metrica", route_on(F.col("_l1"), F.col("_l2"))).drop("_l1", "_l2")

@@ -20,7 +20,7 @@ from lotacao.functions.periods import (
     label_year,
     month_code,
 )
-from lotacao.functions.text import clean_cell, clean_cells, split_cells, strip_blanks, unquote
+from lotacao.functions.text import clean_cell, clean_cells, computed_once, split_cells, strip_blanks, unquote
 from lotacao.sources.landing import METRICS
 
 HEADER_LINE = 4
@@ -56,8 +56,9 @@ def body_lines(files: DataFrame, header_columns) -> DataFrame:
     linha and texto.
     """
     keep = [c for c in files.columns if c != "lines"]
-    header = header_cells("lines")
-    with_header = files.select(*keep, F.size(header).alias("n_cabecalho"), *header_columns(header), "lines")
+    with_cells = computed_once(files, files.columns, {"_cabecalho": header_cells("lines")})
+    header = F.col("_cabecalho")
+    with_header = with_cells.select(*keep, F.size(header).alias("n_cabecalho"), *header_columns(header), "lines")
     carried = [c for c in with_header.columns if c != "lines"]
     exploded = with_header.select(*carried, F.posexplode("lines").alias("pos0", "texto"))
     return exploded.filter(F.col("pos0") >= HEADER_LINE).select(
@@ -77,13 +78,34 @@ def metric_lines(routed: DataFrame) -> DataFrame:
     """
     metric_files = routed.filter(F.col("metrica").isin(METRICS)).select("path", "modified", "metrica", "lines")
     lines = body_lines(metric_files, lambda header: [month_columns(header).alias("meses")])
-    raw = split_cells(F.col("texto"))
-    first = clean_cell(F.element_at(raw, 1))
+    split = computed_once(lines, lines.columns, {"_raw": split_cells(F.col("texto"))})
+    raw = F.col("_raw")
+    parsed = computed_once(
+        split,
+        split.columns,
+        {
+            "_celulas": clean_cells(raw),
+            "_primeira": clean_cell(F.element_at(raw, 1)),
+            "rotulo": unquote(F.element_at(raw, 1)),
+        },
+    )
+    first = F.col("_primeira")
     digits = F.regexp_extract(first, ENTITY_LABEL, 1)
     is_entity = first.rlike(ENTITY_LABEL) & ~digits.startswith(PSEUDO_ENTITY_PREFIX)
     excess = F.size(raw) > F.col("n_cabecalho")
     code = F.when(is_entity, digits.try_cast("bigint"))
-    return lines.select(
+    fields = computed_once(
+        parsed,
+        parsed.columns,
+        {
+            "ent_cod": code,
+            "ent_nome": F.when(is_entity, strip_blanks(F.regexp_extract(first, ENTITY_LABEL, 2))),
+            "uf_cod": F.when(is_entity, F.substring(digits, 1, 2).cast("int")),
+            "excesso": excess,
+            "mantida": is_entity & code.isNotNull() & ~excess,
+        },
+    )
+    return fields.select(
         "path",
         "modified",
         "metrica",
@@ -91,14 +113,14 @@ def metric_lines(routed: DataFrame) -> DataFrame:
         "texto",
         "n_cabecalho",
         "meses",
-        F.size(raw).alias("n_celulas"),
-        clean_cells(raw).alias("celulas"),
-        unquote(F.element_at(raw, 1)).alias("rotulo"),
-        code.alias("ent_cod"),
-        F.when(is_entity, strip_blanks(F.regexp_extract(first, ENTITY_LABEL, 2))).alias("ent_nome"),
-        F.when(is_entity, F.substring(digits, 1, 2).cast("int")).alias("uf_cod"),
-        excess.alias("excesso"),
-        (is_entity & code.isNotNull() & ~excess).alias("mantida"),
+        F.size("_raw").alias("n_celulas"),
+        F.col("_celulas").alias("celulas"),
+        "rotulo",
+        "ent_cod",
+        "ent_nome",
+        "uf_cod",
+        "excesso",
+        "mantida",
     )
 
 
@@ -189,7 +211,7 @@ def period_calendar(routed: DataFrame) -> DataFrame:
     labels = metric_files.select(F.explode(header_cells("lines")).alias("rotulo")).filter(
         F.col("rotulo").rlike(MONTH_LIKE_LABEL)
     )
-    distinct = labels.groupBy("rotulo").agg()
+    distinct = labels.distinct()
     ano = label_year(F.col("rotulo"))
     mes = label_month(F.col("rotulo"))
     return distinct.select(

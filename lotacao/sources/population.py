@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotacao.functions.numbers import digit_count
 from lotacao.functions.periods import YEAR_LABEL
-from lotacao.functions.text import clean_cells, split_cells
+from lotacao.functions.text import clean_cells, computed_once, split_cells
 from lotacao.sources.landing import POPULATION
 from lotacao.sources.monthly_reports import body_lines
 
@@ -28,11 +28,11 @@ def scan_population_report(routed: DataFrame) -> DataFrame:
     """One population per file, kept line and year; empty estimates give no row."""
     files = routed.filter(F.col("metrica") == POPULATION).select("path", "lines")
     lines = body_lines(files, lambda header: [year_columns(header).alias("anos")])
-    raw = split_cells(F.col("texto"))
-    cells = clean_cells(raw)
-    kept = lines.select(
-        "path", "anos", cells.alias("celulas"), (F.size(raw) <= F.col("n_cabecalho")).alias("cabe")
-    ).filter(F.col("cabe") & F.element_at("celulas", 1).rlike(ENTITY_CODE))
+    split = computed_once(lines.select("path", "anos", "n_cabecalho", "texto"), ["path", "anos", "n_cabecalho"],
+                          {"_raw": split_cells(F.col("texto"))})
+    cells = computed_once(split, ["path", "anos"], {
+        "celulas": clean_cells(F.col("_raw")), "cabe": F.size("_raw") <= F.col("n_cabecalho")})
+    kept = cells.filter(F.col("cabe") & F.element_at("celulas", 1).rlike(ENTITY_CODE))
     long = kept.select(
         "path",
         F.element_at("celulas", 1).try_cast("bigint").alias("ent_cod"),
