@@ -7,8 +7,8 @@ features, independent of the data). Each pass aggregates per (run, cluster)
 with map-side combining, and only those centres come back to the driver.
 
 Silhouette needs the distance from every entity to every other, so it is
-computed over blocks of at most ``block_size`` entities: each block pair is
-one row holding two bounded arrays, and per-entity sums come out of it.
+computed over hash blocks of bounded size: each block pair is one task input
+holding two bounded arrays, and only per-entity, per-cluster sums come out.
 """
 
 from __future__ import annotations
@@ -124,9 +124,8 @@ def _uniforms(codes, seed: int, run: int, step: int):
 
 
 _CANDIDATE_SCHEMA = "run int, key double, z array<double>"
-_PASS_SCHEMA = "run int, idx int, n bigint, d2 double, s array<double>, far array<double>, far_d2 double"
-
-
+_PASS_SCHEMA = "run int, idx int, n bigint, d2 double, s array<double>, far array<array<double>>, far_d2 array<double>"
+_FAR_POINTS = 8
 def _candidates(points: DataFrame, centres: dict, seed: int, step: int) -> DataFrame:
     """Per run, each task's best next k-means++ centre (key = log(u) / D², largest wins)."""
 
@@ -157,7 +156,13 @@ def _candidates(points: DataFrame, centres: dict, seed: int, step: int) -> DataF
 
 
 def _lloyd_pass(points: DataFrame, centres: dict) -> DataFrame:
-    """Per (run, cluster): members, squared distances, coordinate sums and the farthest member."""
+    """Per (run, cluster): members, squared distances and coordinate sums; per run its farthest points.
+
+    Runs with the same k are assigned together as one numpy tensor.
+    """
+    by_k = {}
+    for run, cs in centres.items():
+        by_k.setdefault(len(cs), []).append(run)
 
     def step(batches):
         import numpy as np
@@ -167,18 +172,27 @@ def _lloyd_pass(points: DataFrame, centres: dict) -> DataFrame:
             if pdf.empty:
                 continue
             x = np.stack(pdf["z"].to_numpy())
-            rows = np.arange(len(x))
+            n, dims = x.shape
             out = []
-            for run, cs in centres.items():
-                c = np.asarray(cs)
-                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
-                idx = d2.argmin(1)
-                md = d2[rows, idx]
-                for j in np.unique(idx):
-                    member = idx == j
-                    far = int(np.argmax(np.where(member, md, -1.0)))
-                    out.append((run, int(j), int(member.sum()), float(md[member].sum()),
-                                x[member].sum(0).tolist(), x[far].tolist(), float(md[far])))
+            for k, runs in by_k.items():
+                c = np.asarray([centres[r] for r in runs])
+                d2 = ((x[None, :, None, :] - c[:, None, :, :]) ** 2).sum(-1)
+                idx = d2.argmin(2)
+                md = np.take_along_axis(d2, idx[:, :, None], 2)[:, :, 0]
+                flat = (np.arange(len(runs))[:, None] * k + idx).ravel()
+                counts = np.bincount(flat, minlength=len(runs) * k).reshape(len(runs), k)
+                dist = np.bincount(flat, weights=md.ravel(), minlength=len(runs) * k).reshape(len(runs), k)
+                sums = np.stack(
+                    [np.bincount(flat, weights=np.broadcast_to(x[None, :, j], idx.shape).ravel(),
+                                 minlength=len(runs) * k) for j in range(dims)], axis=-1
+                ).reshape(len(runs), k, dims)
+                top = min(_FAR_POINTS, n)
+                far_idx = np.argsort(-md, axis=1)[:, :top]
+                for i, run in enumerate(runs):
+                    far = x[far_idx[i]].tolist()
+                    far_d2 = md[i, far_idx[i]].tolist()
+                    for j in np.nonzero(counts[i])[0]:
+                        out.append((run, int(j), int(counts[i, j]), float(dist[i, j]), sums[i, j].tolist(), far, far_d2))
             yield pd.DataFrame(out, columns=["run", "idx", "n", "d2", "s", "far", "far_d2"])
 
     partial = points.select("z").mapInPandas(step, _PASS_SCHEMA)
@@ -187,8 +201,8 @@ def _lloyd_pass(points: DataFrame, centres: dict) -> DataFrame:
         F.sum("n").alias("n"),
         F.sum("d2").alias("d2"),
         *[F.sum(F.col("s")[j]).alias(f"s{j}") for j in range(dims)],
-        F.max_by("far", "far_d2").alias("far"),
-        F.max("far_d2").alias("far_d2"),
+        F.flatten(F.collect_list("far")).alias("far"),
+        F.flatten(F.collect_list("far_d2")).alias("far_d2"),
     )
 
 
@@ -240,9 +254,9 @@ def fit_kmeans(
                 new[g["idx"]] = [g[f"s{j}"] / g["n"] for j in range(dims)]
             empty = [i for i in range(k) if i not in seen]
             if empty:
-                far = sorted(groups, key=lambda g: -g["far_d2"])
-                for i, g in zip(empty, far):
-                    new[i] = list(g["far"])
+                candidates = sorted(zip(groups[0]["far_d2"], groups[0]["far"]), key=lambda p: -p[0])
+                for i, (_d, point) in zip(empty, candidates):
+                    new[i] = list(point)
             shift = max(sum((a - b) ** 2 for a, b in zip(c0, c1)) for c0, c1 in zip(old, new))
             centres[run] = new
             if shift <= TOLERANCE and not empty:
@@ -289,36 +303,59 @@ def kmeans_fit(standardized: DataFrame, k: int = DEFAULT_K, restarts: int = DEFA
 # Silhouette over blocks of entities.
 
 def _blocks(labelled: DataFrame, block_size: int, name: str) -> tuple[DataFrame, int]:
+    """Entities grouped into hash blocks of about ``block_size / 2`` (bounded) members."""
     n = labelled.count()
     n_blocks = max(1, math.ceil(2 * n / block_size))
     block = F.pmod(F.xxhash64(*[F.col(c) for c in ENTITY]), F.lit(n_blocks))
-    member = F.struct(*[F.col(c) for c in ENTITY], F.col("cluster"), F.col("z"))
-    return labelled.groupBy(block.alias(f"{name}_bloco")).agg(F.collect_list(member).alias(name)), n_blocks
+    member = F.struct(F.col("ent_cod"), F.col("ent_nome"), F.col("cluster"), F.col("z"))
+    grouped = labelled.groupBy(block.alias(f"{name}_bloco")).agg(F.collect_list(member).alias("_m"))
+    return grouped.select(
+        f"{name}_bloco",
+        F.col("_m.ent_cod").alias(f"{name}_cod"),
+        F.col("_m.ent_nome").alias(f"{name}_nome"),
+        F.col("_m.cluster").alias(f"{name}_cluster"),
+        F.flatten(F.col("_m.z")).alias(f"{name}_z"),
+    ), n_blocks
+
+
+_SUMS_SCHEMA = "ent_cod bigint, ent_nome string, cluster int, alvo int, soma double, n bigint"
+
 
+def silhouette_sums(queries: DataFrame, targets: DataFrame, k: int, block_size: int = 4096) -> DataFrame:
+    """Per query entity: its cluster and, per cluster, the sum and count of distances to targets.
 
-def silhouette_sums(queries: DataFrame, targets: DataFrame, k: int, block_size: int = 2048) -> DataFrame:
-    """Per query entity: its cluster and, per cluster, the sum and count of distances to targets."""
-    q_blocks, nq = _blocks(queries, block_size, "q")
+    Each task takes one pair of blocks (two bounded arrays) and computes their
+    distances with numpy; no row per pair of entities is ever produced.
+    """
+    q_blocks, _nq = _blocks(queries, block_size, "q")
     t_blocks, nt = _blocks(targets, block_size, "t")
-    q_side = q_blocks.select("q", F.explode(F.sequence(F.lit(0), F.lit(nt - 1))).alias("t_bloco"), "q_bloco")
-    pairs = q_side.join(t_blocks, "t_bloco")
-
-    def sums(p):
-        def per_cluster(c):
-            members = F.filter(F.col("t"), lambda t: t["cluster"] == c)
-            total = F.aggregate(
-                members, F.lit(0.0), lambda acc, t: acc + F.sqrt(squared_distance(p["z"], t["z"]))
-            )
-            return F.struct(total.alias("soma"), F.size(members).cast("bigint").alias("n"))
-
-        return F.struct(p["ent_cod"].alias("ent_cod"), p["ent_nome"].alias("ent_nome"), p["cluster"].alias("cluster"),
-                        F.transform(F.sequence(F.lit(0), F.lit(k - 1)), per_cluster).alias("por_cluster"))
-
-    per_point = pairs.select(F.inline(F.transform("q", sums)))
-    flat = per_point.select(*ENTITY, "cluster", F.posexplode("por_cluster").alias("alvo", "s"))
-    return flat.groupBy(*ENTITY, "cluster", "alvo").agg(
-        F.sum("s.soma").alias("soma"), F.sum("s.n").alias("n")
-    )
+    q_side = q_blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(nt - 1))).alias("t_bloco"))
+    pairs = q_side.join(t_blocks, "t_bloco").repartition(max(1, _nq * nt))
+
+    def sums(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                qz = np.asarray(row.q_z, dtype=float).reshape(len(row.q_cod), -1)
+                tz = np.asarray(row.t_z, dtype=float).reshape(len(row.t_cod), -1)
+                tc = np.asarray(row.t_cluster)
+                dist = np.sqrt(((qz[:, None, :] - tz[None, :, :]) ** 2).sum(-1))
+                per_cluster = np.stack([dist[:, tc == c].sum(1) for c in range(k)], axis=1)
+                counts = np.array([(tc == c).sum() for c in range(k)])
+                m = len(qz)
+                yield pd.DataFrame({
+                    "ent_cod": np.repeat(np.asarray(row.q_cod), k),
+                    "ent_nome": np.repeat(np.asarray(row.q_nome, dtype=object), k),
+                    "cluster": np.repeat(np.asarray(row.q_cluster), k),
+                    "alvo": np.tile(np.arange(k), m),
+                    "soma": per_cluster.ravel(),
+                    "n": np.tile(counts, m),
+                })
+
+    per_point = pairs.mapInPandas(sums, _SUMS_SCHEMA)
+    return per_point.groupBy(*ENTITY, "cluster", "alvo").agg(F.sum("soma").alias("soma"), F.sum("n").alias("n"))
 
 
 def silhouette_values(sums: DataFrame) -> DataFrame:
@@ -337,7 +374,7 @@ def silhouette_values(sums: DataFrame) -> DataFrame:
     return per.select(*ENTITY, "cluster", s.alias("s"))
 
 
-def silhouette(labelled: DataFrame, block_size: int = 2048) -> DataFrame:
+def silhouette(labelled: DataFrame, block_size: int = 4096) -> DataFrame:
     """Exact mean silhouette with Euclidean distance, over all labelled entities."""
     k = labelled.agg(F.max("cluster")).first()[0] + 1
     values = silhouette_values(silhouette_sums(labelled, labelled, k, block_size))
@@ -360,7 +397,7 @@ def sample_for_estimate(labelled: DataFrame, size: int = 5000, seed: int = DEFAU
         fraction = min(1.0, fraction * 1.25)
 
 
-def silhouette_estimate(labelled: DataFrame, size: int = 5000, block_size: int = 2048) -> DataFrame:
+def silhouette_estimate(labelled: DataFrame, size: int = 5000, block_size: int = 4096) -> DataFrame:
     """Mean silhouette of a deterministic sample of entities, against all entities."""
     k = labelled.agg(F.max("cluster")).first()[0] + 1
     sample = sample_for_estimate(labelled, size).cache()
