@@ -48,6 +48,13 @@ def dashboard_extract(fact: DataFrame, assignments: DataFrame, states: DataFrame
     )
 
 
+def write_extract(extract: DataFrame, path: str) -> DataFrame:
+    """Write the typed extract for the dashboard, by year, replacing any earlier one; read it back."""
+    extract.write.mode("overwrite").partitionBy("ano").parquet(path)
+    written = extract.sparkSession.read.parquet(path)
+    return written.select(*[F.col(f.name).cast(f.dataType) for f in extract.schema.fields])
+
+
 MART_RENAMES = [
     ("meses_validos", "meses_validos"),
     ("aih_aprovadas", "internacoes_aprovadas"),

@@ -14,6 +14,7 @@ from lotacao.functions.ordering import with_position
 from lotacao.operators import align, clustering, indicators, mart, panel, quality, rollup
 from lotacao.plans.grouping import Grouping
 from lotacao.plans.landed import LandedData
+from lotacao.plans.workspace import run_folder
 from lotacao.sources import landing, monthly_reports
 
 
@@ -291,7 +292,8 @@ def _extract(spark: SparkSession, folder: str) -> tuple[DataFrame, LandedData]:
 
 
 def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return _extract(spark, folder)[0]
+    """The typed extract, written for the dashboard and read back."""
+    return mart.write_extract(_extract(spark, folder)[0], f"{run_folder(spark, 'dashboard_extract')}/extrato")
 
 
 def mart_view(spark: SparkSession, folder: str) -> DataFrame:
