@@ -65,10 +65,17 @@ def read_landed_table(spark: SparkSession, path: str) -> DataFrame:
     """A landed-file table stored as Parquet with the ``binaryFile`` columns.
 
     ``modified`` is typed as a session-zone timestamp, as ``binaryFile`` gives it.
+    A table stored in fewer splits than the cluster has cores (a few large row
+    groups) is spread over the cores first, since parsing is CPU-bound; large
+    tables already have far more splits and are left as read.
     """
-    return spark.read.parquet(path).select(
+    files = spark.read.parquet(path).select(
         "path", F.col("modified").cast("timestamp").alias("modified"), "length", "content"
     )
+    parallelism = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < parallelism:
+        files = files.repartition(parallelism)
+    return files
 
 
 def landed_files(*tables: DataFrame) -> DataFrame:
