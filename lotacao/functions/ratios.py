@@ -71,11 +71,6 @@ def indicator_columns(
     return cols
 
 
-def round_half_even(c: Column, places: int) -> Column:
-    """Round halves to even, as a tabular library's round does on doubles."""
-    return F.bround(c, places)
-
-
 def round_half_up(c: Column, places: int) -> Column:
     """Round halves away from zero, as SQL ROUND does."""
     return F.round(c, places)

@@ -15,8 +15,3 @@ def region_of_state(uf_cod: Column) -> Column:
     for digit, name in REGIONS.items():
         pairs += [F.lit(digit), F.lit(name)]
     return F.try_element_at(F.create_map(*pairs), (uf_cod / 10).cast("int"))
-
-
-def state_of_entity(code_digits: Column) -> Column:
-    """State code: the first two digits of an entity code written as digits."""
-    return F.substring(code_digits, 1, 2).cast("int")

@@ -55,12 +55,16 @@ def align_metrics(lines: DataFrame) -> DataFrame:
     A metric value is never summed or averaged across files. An entity with
     two kept lines in its winning file for a metric is rejected for that
     metric (its values stay null) instead of multiplying rows.
+
+    The winning lines are shuffled by entity as whole lines (one row per
+    metric and entity, not one per month), and exploded into months after the
+    shuffle; the month pivot and the later per-entity window need no further
+    exchange.
     """
-    won = winning_lines(kept_lines(lines))
+    won = winning_lines(kept_lines(lines)).repartition("ent_cod")
     cells = line_cells(won).select(
         *METRIC_ENTITY, "uf_cod", "ano", "mes", F.when(~F.col("duplicada"), F.col("celula")).alias("celula")
     )
-    cells = cells.repartition("ent_cod")
     aggs = []
     for metric in METRICS:
         value = locale_decimal(F.col("celula")) if metric == MONEY_METRIC else locale_double(F.col("celula"))

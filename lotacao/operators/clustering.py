@@ -76,12 +76,6 @@ def squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _uniform(seed: int, *parts: Column) -> Column:
-    """A deterministic uniform number in (0, 1) from the seed and the parts."""
-    h = F.xxhash64(F.lit(seed), *parts)
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
-
-
 def _nearest(point: Column, centres: Column) -> Column:
     """struct(d2, idx) of the nearest centre; ties go to the lowest index."""
     scored = F.transform(centres, lambda c, i: F.struct(squared_distance(point, c).alias("d2"), i.alias("idx")))

@@ -14,11 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotacao.operators import clustering, panel, quality, rollup
+from lotacao.operators import align, clustering, panel, quality, rollup
 from lotacao.operators.indicators import FACT_COLUMNS
 from lotacao.operators.mart import mart_view
 from lotacao.plans.grouping import Grouping
-from lotacao.plans.landed import STATES, LandedData, read_table
+from lotacao.plans.landed import LandedData
 from lotacao.plans.workspace import run_folder
 from lotacao.sources import catalog, landing, locale_csv, monthly_reports
 
@@ -29,6 +29,7 @@ ANNUAL = "indicadores_ano"
 NATIONAL = "kpis_nacionais"
 SUSPECTS = "competencias_suspeitas"
 QUARANTINE = "linhas_rejeitadas"
+REJECTED_ENTITIES = "entidades_rejeitadas"
 LOAD_COUNTS = "contagens_carga"
 ASSIGNMENTS = "clusters"
 PROFILES = "perfis_clusters"
@@ -64,13 +65,15 @@ def run_monthly_fact_job(
 
     Fails before writing anything when a required metric or the population
     has no routed file. Rejected lines go to a quarantine table with their raw
-    text; load counts are logged and written.
+    text, and entities rejected for a metric (two kept lines in the winning
+    export) to another; load counts are logged and written.
     """
     data = landed_inputs(spark, input_location, year, threshold)
     panel.require_inputs(data.routed)
     out = output_location.rstrip("/")
 
     monthly_reports.rejected_lines(data.lines, with_text=True).write.mode("overwrite").parquet(f"{out}/{QUARANTINE}")
+    align.duplicate_winning_lines(data.lines).write.mode("overwrite").parquet(f"{out}/{REJECTED_ENTITIES}")
     data.fact.write.mode("overwrite").partitionBy("ano").parquet(f"{out}/{FACT}")
     fact = spark.read.parquet(f"{out}/{FACT}").select(*FACT_COLUMNS)
 
@@ -183,7 +186,3 @@ def monthly_refresh_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from lotacao.plans.refresh import refresh_query
 
     return refresh_query(spark, folder)
-
-
-def states_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, STATES)
