@@ -120,8 +120,12 @@ def _uniforms(codes, seed: int, run: int, step: int):
 _CANDIDATE_SCHEMA = "run int, key double, z array<double>"
 _PASS_SCHEMA = "run int, idx int, n bigint, d2 double, s array<double>, far array<array<double>>, far_d2 array<double>"
 _FAR_POINTS = 8
-def _candidates(points: DataFrame, centres: dict, seed: int, step: int) -> DataFrame:
-    """Per run, each task's best next k-means++ centre (key = log(u) / D², largest wins)."""
+def _candidates(points: DataFrame, centres: dict, identity: dict, seed: int, step: int) -> DataFrame:
+    """Per run, each task's best next k-means++ centre (key = log(u) / D², largest wins).
+
+    ``identity`` maps a run to the number its random draws are keyed by, so a
+    restart draws the same numbers whichever other runs share the pass.
+    """
 
     def pick(batches):
         import numpy as np
@@ -134,7 +138,7 @@ def _candidates(points: DataFrame, centres: dict, seed: int, step: int) -> DataF
             codes = pdf["ent_cod"].to_numpy()
             out = []
             for run, cs in centres.items():
-                u = _uniforms(codes, seed, run, step)
+                u = _uniforms(codes, seed, identity[run], step)
                 if cs:
                     c = np.asarray(cs)
                     w = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1).min(1)
@@ -212,11 +216,13 @@ def fit_kmeans(
     ``points`` has the entity key and a ``z`` array column; cache it. Each pass
     is one Spark job: tasks assign their points with numpy and emit partial
     sums per (run, cluster), which Spark combines; only runs x k rows return.
-    Returns, per k, the centres and inertia of the restart with the least
-    inertia (ties to the lowest restart number).
+    Restart r of a given k starts from the same draws whether it is fitted
+    alone or inside a sweep. Returns, per k, the centres and inertia of the
+    restart with the least inertia (ties to the lowest restart number).
     """
     runs = [(k, r) for k in ks for r in range(restarts)]
     run_k = {i: k for i, (k, _r) in enumerate(runs)}
+    identity = {i: k * 100_003 + r for i, (k, r) in enumerate(runs)}
     n_runs = len(runs)
 
     centres = {run: [] for run in range(n_runs)}
@@ -224,7 +230,7 @@ def fit_kmeans(
         active = {run: cs for run, cs in centres.items() if len(cs) < run_k[run]}
         if not active:
             break
-        for r in _candidates(points, active, seed, step).collect():
+        for r in _candidates(points, active, identity, seed, step).collect():
             centres[r["run"]].append(list(r["c"]))
 
     inertia = {}

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from lotacao.operators import clustering
+from lotacao.plans.workspace import shared_root
 
 
 class Grouping:
@@ -32,7 +33,14 @@ class Grouping:
 
     @cached_property
     def points(self) -> DataFrame:
-        return clustering.with_z(self.standardized).cache()
+        """Standardised points, checkpointed to the shared folder.
+
+        Every k-means pass re-reads them; a reliable checkpoint cuts the
+        lineage back to the exports, so a lost executor costs a re-read of
+        one small table, not a re-parse.
+        """
+        shared_root(self.annual_source.sparkSession)
+        return clustering.with_z(self.standardized).checkpoint(eager=True)
 
     @cached_property
     def fit(self) -> clustering.KMeansResult:

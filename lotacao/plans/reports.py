@@ -7,6 +7,7 @@ and the ``states`` lookup, as Parquet. Each function returns a lazy DataFrame
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,9 +287,11 @@ def sort_assignments(spark: SparkSession, folder: str) -> DataFrame:
 # Mart and dashboard.
 
 def _extract(spark: SparkSession, folder: str) -> tuple[DataFrame, LandedData]:
+    """The dashboard extract; the fact feeds both the grouping and the extract, so it is persisted."""
     d = _data(spark, folder)
-    g = Grouping(d.annual)
-    return mart.dashboard_extract(d.fact, g.assignments, d.states), d
+    fact = d.fact.persist(StorageLevel.MEMORY_AND_DISK)
+    g = Grouping(rollup.annual_indicators(fact, d.year))
+    return mart.dashboard_extract(fact, g.assignments, d.states), d
 
 
 def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,3 +81,13 @@ def test_estimate_close_to_exact(spark):
     est = clustering.silhouette_estimate(pts, size=150, block_size=64).first()
     assert est.amostra >= 150
     assert math.isclose(est.silhouette_estimada, exact, abs_tol=0.02)
+
+
+def test_sweep_and_single_fit_agree(spark):
+    rnd = random.Random(11)
+    rows = [tuple(rnd.gauss(0, 1) for _ in range(4)) for _ in range(60)]
+    g = Grouping(_annual(spark, rows), restarts=4)
+    single = clustering.fit_kmeans(g.points, (3,), 4, 42)
+    sweep = clustering.fit_kmeans(g.points, (2, 3, 4), 4, 42)
+    assert sweep.inertia[3] == pytest.approx(single.inertia[3], rel=1e-12)
+    assert np.allclose(np.array(sweep.centres[3]), np.array(single.centres[3]))
