@@ -303,13 +303,14 @@ def kmeans_fit(standardized: DataFrame, k: int = DEFAULT_K, restarts: int = DEFA
 # Silhouette over blocks of entities.
 
 def _blocks(labelled: DataFrame, block_size: int, name: str) -> tuple[DataFrame, int]:
-    """Entities grouped into hash blocks of about ``block_size / 2`` (bounded) members."""
-    n = labelled.count()
+    """Entities grouped, per ``k``, into hash blocks of about ``block_size / 2`` (bounded) members."""
+    n = labelled.groupBy("k").count().agg(F.max("count")).first()[0] or 0
     n_blocks = max(1, math.ceil(2 * n / block_size))
     block = F.pmod(F.xxhash64(*[F.col(c) for c in ENTITY]), F.lit(n_blocks))
     member = F.struct(F.col("ent_cod"), F.col("ent_nome"), F.col("cluster"), F.col("z"))
-    grouped = labelled.groupBy(block.alias(f"{name}_bloco")).agg(F.collect_list(member).alias("_m"))
+    grouped = labelled.groupBy("k", block.alias(f"{name}_bloco")).agg(F.collect_list(member).alias("_m"))
     return grouped.select(
+        "k",
         f"{name}_bloco",
         F.col("_m.ent_cod").alias(f"{name}_cod"),
         F.col("_m.ent_nome").alias(f"{name}_nome"),
@@ -318,19 +319,29 @@ def _blocks(labelled: DataFrame, block_size: int, name: str) -> tuple[DataFrame,
     ), n_blocks
 
 
-_SUMS_SCHEMA = "ent_cod bigint, ent_nome string, cluster int, alvo int, soma double, n bigint"
+_SUMS_SCHEMA = "k int, ent_cod bigint, ent_nome string, cluster int, alvo int, soma double, n bigint"
+
+
+def _with_k(labelled: DataFrame) -> DataFrame:
+    if "k" in labelled.columns:
+        return labelled
+    k = labelled.agg(F.max("cluster")).first()[0] + 1
+    return labelled.withColumn("k", F.lit(k).cast("int"))
 
 
-def silhouette_sums(queries: DataFrame, targets: DataFrame, k: int, block_size: int = 4096) -> DataFrame:
-    """Per query entity: its cluster and, per cluster, the sum and count of distances to targets.
+def silhouette_sums(queries: DataFrame, targets: DataFrame, block_size: int = 4096) -> DataFrame:
+    """Per query entity and ``k``: its cluster and, per cluster, the sum and count of distances to targets.
 
-    Each task takes one pair of blocks (two bounded arrays) and computes their
-    distances with numpy; no row per pair of entities is ever produced.
+    Each task takes one pair of blocks of the same ``k`` (two bounded arrays)
+    and computes their distances with numpy; no row per pair of entities is
+    ever produced. Several labellings (one per ``k``) are scored together.
     """
-    q_blocks, _nq = _blocks(queries, block_size, "q")
+    q_blocks, nq = _blocks(queries, block_size, "q")
     t_blocks, nt = _blocks(targets, block_size, "t")
     q_side = q_blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(nt - 1))).alias("t_bloco"))
-    pairs = q_side.join(t_blocks, "t_bloco").repartition(max(1, _nq * nt))
+    pairs = q_side.join(t_blocks, ["k", "t_bloco"])
+    n_pairs = pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    pairs = pairs.repartition(max(int(n_pairs), nq * nt))
 
     def sums(batches):
         import numpy as np
@@ -338,6 +349,7 @@ def silhouette_sums(queries: DataFrame, targets: DataFrame, k: int, block_size:
 
         for pdf in batches:
             for row in pdf.itertuples(index=False):
+                k = int(row.k)
                 qz = np.asarray(row.q_z, dtype=float).reshape(len(row.q_cod), -1)
                 tz = np.asarray(row.t_z, dtype=float).reshape(len(row.t_cod), -1)
                 tc = np.asarray(row.t_cluster)
@@ -346,6 +358,7 @@ def silhouette_sums(queries: DataFrame, targets: DataFrame, k: int, block_size:
                 counts = np.array([(tc == c).sum() for c in range(k)])
                 m = len(qz)
                 yield pd.DataFrame({
+                    "k": np.full(m * k, k),
                     "ent_cod": np.repeat(np.asarray(row.q_cod), k),
                     "ent_nome": np.repeat(np.asarray(row.q_nome, dtype=object), k),
                     "cluster": np.repeat(np.asarray(row.q_cluster), k),
@@ -355,13 +368,13 @@ def silhouette_sums(queries: DataFrame, targets: DataFrame, k: int, block_size:
                 })
 
     per_point = pairs.mapInPandas(sums, _SUMS_SCHEMA)
-    return per_point.groupBy(*ENTITY, "cluster", "alvo").agg(F.sum("soma").alias("soma"), F.sum("n").alias("n"))
+    return per_point.groupBy("k", *ENTITY, "cluster", "alvo").agg(F.sum("soma").alias("soma"), F.sum("n").alias("n"))
 
 
 def silhouette_values(sums: DataFrame) -> DataFrame:
     """Per entity silhouette s = (b - a) / max(a, b); 0 in a one-entity cluster."""
     own = F.col("alvo") == F.col("cluster")
-    per = sums.groupBy(*ENTITY, "cluster").agg(
+    per = sums.groupBy("k", *ENTITY, "cluster").agg(
         F.max(F.when(own, F.col("soma"))).alias("soma_own"),
         F.max(F.when(own, F.col("n"))).alias("n_own"),
         F.min(F.when(~own & (F.col("n") > 0), F.col("soma") / F.col("n"))).alias("b"),
@@ -371,18 +384,23 @@ def silhouette_values(sums: DataFrame) -> DataFrame:
     s = F.when((F.col("n_own") <= 1) | b.isNull(), F.lit(0.0)).otherwise(
         F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
     )
-    return per.select(*ENTITY, "cluster", s.alias("s"))
+    return per.select("k", *ENTITY, "cluster", s.alias("s"))
 
 
 def silhouette(labelled: DataFrame, block_size: int = 4096) -> DataFrame:
     """Exact mean silhouette with Euclidean distance, over all labelled entities."""
-    k = labelled.agg(F.max("cluster")).first()[0] + 1
-    values = silhouette_values(silhouette_sums(labelled, labelled, k, block_size))
+    values = silhouette_values(silhouette_sums(_with_k(labelled), _with_k(labelled), block_size))
     return values.agg(
         F.count_distinct("cluster").cast("int").alias("k"), F.avg("s").alias("silhouette")
     )
 
 
+def silhouettes_by_k(labelled: DataFrame, block_size: int = 4096) -> DataFrame:
+    """Exact mean silhouette per ``k`` of a table holding one labelling per ``k``."""
+    values = silhouette_values(silhouette_sums(labelled, labelled, block_size))
+    return values.groupBy("k").agg(F.avg("s").alias("silhouette"))
+
+
 def sample_for_estimate(labelled: DataFrame, size: int = 5000, seed: int = DEFAULT_SEED) -> DataFrame:
     """At least ``size`` entities (all when fewer), chosen by a hash of the code."""
     n = labelled.count()
@@ -399,11 +417,11 @@ def sample_for_estimate(labelled: DataFrame, size: int = 5000, seed: int = DEFAU
 
 def silhouette_estimate(labelled: DataFrame, size: int = 5000, block_size: int = 4096) -> DataFrame:
     """Mean silhouette of a deterministic sample of entities, against all entities."""
-    k = labelled.agg(F.max("cluster")).first()[0] + 1
+    labelled = _with_k(labelled)
     sample = sample_for_estimate(labelled, size).cache()
-    values = silhouette_values(silhouette_sums(sample, labelled, k, block_size))
+    values = silhouette_values(silhouette_sums(sample, labelled, block_size))
     return values.agg(
-        F.lit(k).cast("int").alias("k"),
+        F.max("k").cast("int").alias("k"),
         F.count(F.lit(1)).cast("bigint").alias("amostra"),
         F.avg("s").alias("silhouette_estimada"),
     )
@@ -414,14 +432,19 @@ def k_sweep(standardized: DataFrame, ks=(2, 3, 4, 5, 6), restarts: int = DEFAULT
     """Inertia and exact silhouette of the best fit for each k; also the fit and points."""
     points = with_z(standardized).cache()
     result = fit_kmeans(points, tuple(ks), restarts, seed)
-    spark = standardized.sparkSession
-    rows = []
+    return sweep_scores(points, result, ks), result, points
+
+
+def sweep_scores(points: DataFrame, result: KMeansResult, ks) -> DataFrame:
+    """k, inertia and exact silhouette of each k's best fit, all silhouettes in one pass."""
+    spark = points.sparkSession
+    labelled = None
     for k in ks:
-        labelled = assign(points, result.centres[k])
-        sil = silhouette(labelled).first()["silhouette"]
-        rows.append((int(k), float(result.inertia[k]), float(sil) if sil is not None else None))
-    scores = spark.createDataFrame(rows, "k int, inercia double, silhouette double")
-    return scores, result, points
+        one = assign(points, result.centres[k]).withColumn("k", F.lit(int(k)))
+        labelled = one if labelled is None else labelled.unionByName(one)
+    sil = {r["k"]: r["silhouette"] for r in silhouettes_by_k(labelled).collect()}
+    rows = [(int(k), float(result.inertia[k]), sil.get(int(k))) for k in ks]
+    return spark.createDataFrame(rows, "k int, inercia double, silhouette double")
 
 
 def cluster_means(labels: DataFrame, annual: DataFrame, features=FEATURES) -> DataFrame:

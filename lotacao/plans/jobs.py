@@ -111,12 +111,7 @@ def run_cluster_job(
     annual = locale_csv.read_locale_csv(spark, annual_location, ANNUAL_SCHEMA).cache()
     grouping = Grouping(annual, k, restarts, seed, ks=tuple(sorted(set(ks) | {k})))
     fit = grouping.fit
-    rows = []
-    for kk in ks:
-        labelled = clustering.assign(grouping.points, fit.centres[kk])
-        sil = clustering.silhouette(labelled).first()["silhouette"]
-        rows.append((int(kk), float(fit.inertia[kk]), None if sil is None else float(sil)))
-    scores = spark.createDataFrame(rows, "k int, inercia double, silhouette double")
+    scores = clustering.sweep_scores(grouping.points, fit, ks)
     locale_csv.write_locale_csv(scores, f"{out}/{SCORES}")
     locale_csv.write_locale_csv(grouping.assignments, f"{out}/{ASSIGNMENTS}")
     locale_csv.write_locale_csv(clustering.cluster_profiles(grouping.assignments), f"{out}/{PROFILES}")

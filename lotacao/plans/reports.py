@@ -76,6 +76,11 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return align.late_arrivals(d.lines, d.metric_files)
 
 
+def rejected_entity_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities rejected for a metric because their winning export holds two kept lines for them."""
+    return align.duplicate_winning_lines(_data(spark, folder).lines)
+
+
 def export_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return align.export_revisions(_data(spark, folder).lines)
 
