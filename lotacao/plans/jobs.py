@@ -30,6 +30,7 @@ NATIONAL = "kpis_nacionais"
 SUSPECTS = "competencias_suspeitas"
 QUARANTINE = "linhas_rejeitadas"
 REJECTED_ENTITIES = "entidades_rejeitadas"
+STAGED_LINES = "_linhas_analisadas"
 LOAD_COUNTS = "contagens_carga"
 ASSIGNMENTS = "clusters"
 PROFILES = "perfis_clusters"
@@ -72,6 +73,9 @@ def run_monthly_fact_job(
     panel.require_inputs(data.routed)
     out = output_location.rstrip("/")
 
+    # The exports are parsed once; the quarantine, the rejections and the fact read the written lines.
+    data.lines.write.mode("overwrite").parquet(f"{out}/{STAGED_LINES}")
+    data = data.with_lines(spark.read.parquet(f"{out}/{STAGED_LINES}"))
     monthly_reports.rejected_lines(data.lines, with_text=True).write.mode("overwrite").parquet(f"{out}/{QUARANTINE}")
     align.duplicate_winning_lines(data.lines).write.mode("overwrite").parquet(f"{out}/{REJECTED_ENTITIES}")
     data.fact.write.mode("overwrite").partitionBy("ano").parquet(f"{out}/{FACT}")

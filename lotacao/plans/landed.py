@@ -29,7 +29,8 @@ class LandedData:
 
     Tables can be passed in instead; ``landed`` is one table of every landed
     file (for example a ``binaryFile`` listing of a landing folder), routed by
-    content into metric and population exports.
+    content into metric and population exports; ``lines`` replaces the parsed
+    metric lines.
     """
 
     def __init__(
@@ -41,6 +42,7 @@ class LandedData:
         population_files: DataFrame | None = None,
         states: DataFrame | None = None,
         landed: DataFrame | None = None,
+        lines: DataFrame | None = None,
         year: int = quality.CLOSED_YEAR,
         threshold: float = quality.DEFAULT_THRESHOLD,
     ):
@@ -50,6 +52,7 @@ class LandedData:
         self._population_files = population_files
         self._states = states
         self._landed = landed
+        self._lines = lines
         self.year = year
         self.threshold = threshold
 
@@ -107,8 +110,17 @@ class LandedData:
     # Parsing.
     @cached_property
     def lines(self) -> DataFrame:
+        if self._lines is not None:
+            return self._lines
         return monthly_reports.metric_lines(self.report_routed)
 
+    def with_lines(self, lines: DataFrame) -> "LandedData":
+        """The same lineage with the parsed metric lines taken from ``lines`` (for example a written table)."""
+        return LandedData(
+            self.spark, self.folder, report_files=self._report_files, population_files=self._population_files,
+            states=self._states, landed=self._landed, lines=lines, year=self.year, threshold=self.threshold,
+        )
+
     @cached_property
     def scan(self) -> DataFrame:
         return monthly_reports.scan_monthly_reports(self.lines)

@@ -85,3 +85,5 @@ def test_audits(spark):
     variants = {r.ent_cod: r for r in monthly_reports.entity_label_variants(data.lines).collect()}
     assert variants[2100000002].rotulos == 1 and variants[2100000002].nome_min == "São Beta"
     assert data.scan.filter(F.col("ent_cod") == 1100000003).count() == 3
+    rejected = [(r.metrica, r.ent_cod, r.path) for r in align.duplicate_winning_lines(data.lines).collect()]
+    assert rejected == [("dias_permanencia", 1100000001, "landing/a/uf=AV/deep/y_1.csv")]
