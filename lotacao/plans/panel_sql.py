@@ -255,3 +255,82 @@ SELECT uf_cod, competencia, count(*) AS entidades, count(*) FILTER (WHERE compet
        count(*) FILTER (WHERE competencia_suspeita) * 100.0 / count(*) AS pct_suspeitas
 FROM fact_ratios GROUP BY uf_cod, competencia
 """
+
+CAPACITY_TOTALS_SQL = EXPORTS_CTE + """
+SELECT ent_cod, ent_nome, competencia, leitos_sus_total, leitos_exist_total FROM fact_ratios
+"""
+
+RATIO_TO_MEDIAN_SQL = EXPORTS_CTE + """
+SELECT ent_cod, ent_nome, competencia, mediana, aih_aprovadas / nullif(mediana, 0) AS razao_mediana FROM flagged
+"""
+
+FLAG_INCOMPLETE_SQL = EXPORTS_CTE + """
+SELECT ent_cod, ent_nome, competencia, aih_aprovadas, razao_mediana, competencia_suspeita FROM fact_ratios
+"""
+
+VALID_MONTHS_SQL = EXPORTS_CTE + """
+SELECT ent_cod, ent_nome, competencia FROM fact_ratios WHERE ano = 2025 AND NOT competencia_suspeita
+"""
+
+STAY_CROSSCHECK_SQL = EXPORTS_CTE + """
+SELECT ent_cod, ent_nome, competencia, media_permanencia, media_permanencia_calc,
+       media_permanencia - media_permanencia_calc AS diferenca
+FROM fact_ratios
+WHERE media_permanencia IS NOT NULL AND media_permanencia_calc IS NOT NULL
+  AND abs(media_permanencia - media_permanencia_calc) > 0.1
+"""
+
+COVERAGE_CHECK_SQL = EXPORTS_CTE + """
+SELECT p.ent_cod, p.ent_nome, coalesce(a.meses_validos, 0)::BIGINT AS meses_validos
+FROM (SELECT DISTINCT ent_cod, ent_nome FROM panel) p LEFT JOIN annual a USING (ent_cod, ent_nome)
+WHERE coalesce(a.meses_validos, 0) < 12
+"""
+
+STATE_MONTHLY_PANEL_SQL = EXPORTS_CTE + """
+SELECT m.uf_cod, s.uf_sigla, m.ano, m.mes, entidades, suspeitas, aih_aprovadas, dias_permanencia, valor_total,
+       obitos, leitos_sus_total, leitos_exist_total, leitos_comp_sus, populacao, dias_no_mes,
+       dias_permanencia / nullif(leitos_sus_total * dias_no_mes, 0) * 100 AS taxa_ocupacao_pct,
+       dias_permanencia / nullif(aih_aprovadas, 0) AS media_permanencia,
+       valor_total::DOUBLE / nullif(aih_aprovadas, 0) AS custo_medio_aih,
+       obitos / nullif(aih_aprovadas, 0) * 100 AS taxa_mortalidade_pct,
+       leitos_sus_total / nullif(populacao / 1000.0, 0) AS leitos_sus_por_mil_hab
+FROM (
+    SELECT uf_cod, ano, mes, count(*) AS entidades, count(*) FILTER (WHERE competencia_suspeita) AS suspeitas,
+           sum(aih_aprovadas) AS aih_aprovadas, sum(dias_permanencia) AS dias_permanencia,
+           sum(valor_total)::DECIMAL(28,2) AS valor_total, sum(obitos) AS obitos,
+           sum(leitos_sus_total) AS leitos_sus_total, sum(leitos_exist_total) AS leitos_exist_total,
+           sum(leitos_comp_sus) AS leitos_comp_sus, sum(populacao)::BIGINT AS populacao,
+           max(dias_no_mes) AS dias_no_mes
+    FROM fact_ratios GROUP BY uf_cod, ano, mes
+) m LEFT JOIN states s USING (uf_cod)
+"""
+
+STATE_ANNUAL_INDICATORS_SQL = EXPORTS_CTE + """
+SELECT t.uf_cod, s.uf_sigla, s.uf_nome, entidades, aih_aprovadas, dias_permanencia, valor_total, obitos,
+       leitos_sus_total, leitos_comp_sus, leitos_exist_total, dias_no_periodo, populacao,
+       dias_permanencia / nullif(leitos_sus_total * dias_no_periodo, 0) * 100 AS taxa_ocupacao_pct,
+       dias_permanencia / nullif(aih_aprovadas, 0) AS media_permanencia,
+       valor_total::DOUBLE / nullif(aih_aprovadas, 0) AS custo_medio_aih,
+       obitos / nullif(aih_aprovadas, 0) * 100 AS taxa_mortalidade_pct,
+       leitos_sus_total / nullif(populacao / 1000.0, 0) AS leitos_sus_por_mil_hab,
+       aih_aprovadas / nullif(populacao / 1000.0, 0) AS aih_por_mil_hab,
+       aih_aprovadas / nullif(leitos_sus_total, 0) AS pressao_aih_por_leito,
+       leitos_sus_total / nullif(leitos_exist_total, 0) * 100 AS pct_rede_sus,
+       leitos_comp_sus / nullif(leitos_sus_total, 0) * 100 AS pct_leitos_uti
+FROM (
+    SELECT uf_cod, count(*) AS entidades, coalesce(sum(aih_aprovadas), 0) AS aih_aprovadas,
+           coalesce(sum(dias_permanencia), 0) AS dias_permanencia,
+           coalesce(sum(valor_total), 0)::DECIMAL(38,2) AS valor_total, coalesce(sum(obitos), 0) AS obitos,
+           coalesce(sum(leitos_sus_total), 0) AS leitos_sus_total, sum(leitos_comp_sus) AS leitos_comp_sus,
+           coalesce(sum(leitos_exist_total), 0) AS leitos_exist_total, max(dias_no_periodo) AS dias_no_periodo,
+           sum(populacao)::BIGINT AS populacao
+    FROM annual GROUP BY uf_cod
+) t LEFT JOIN states s USING (uf_cod)
+"""
+
+MONTHLY_SERIES_SQL = EXPORTS_CTE + """
+SELECT make_date(2025, mes, 1) AS data_competencia, aih_aprovadas,
+       aih_aprovadas IS NOT NULL AND row_number() OVER (ORDER BY aih_aprovadas DESC NULLS LAST, mes) = 1 AS pico,
+       aih_aprovadas IS NOT NULL AND row_number() OVER (ORDER BY aih_aprovadas ASC NULLS LAST, mes) = 1 AS vale
+FROM (SELECT mes, sum(aih_aprovadas) AS aih_aprovadas FROM fact_ratios WHERE ano = 2025 GROUP BY mes)
+"""

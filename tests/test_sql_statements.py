@@ -20,6 +20,15 @@ CASES = [
     ("national_kpis", panel_sql.NATIONAL_KPIS_SQL, []),
     ("bed_day_kpis", panel_sql.BED_DAY_KPIS_SQL, []),
     ("suspect_rate_by_month", panel_sql.SUSPECT_RATE_BY_MONTH_SQL, ["uf_cod", "competencia"]),
+    ("capacity_totals", panel_sql.CAPACITY_TOTALS_SQL, ["ent_cod", "ent_nome", "competencia"]),
+    ("ratio_to_median", panel_sql.RATIO_TO_MEDIAN_SQL, ["ent_cod", "ent_nome", "competencia"]),
+    ("flag_incomplete", panel_sql.FLAG_INCOMPLETE_SQL, ["ent_cod", "ent_nome", "competencia"]),
+    ("valid_months", panel_sql.VALID_MONTHS_SQL, ["ent_cod", "ent_nome", "competencia"]),
+    ("stay_crosscheck", panel_sql.STAY_CROSSCHECK_SQL, ["ent_cod", "ent_nome", "competencia"]),
+    ("coverage_check", panel_sql.COVERAGE_CHECK_SQL, ["ent_cod", "ent_nome"]),
+    ("state_monthly_panel", panel_sql.STATE_MONTHLY_PANEL_SQL, ["uf_cod", "ano", "mes"]),
+    ("state_annual_indicators", panel_sql.STATE_ANNUAL_INDICATORS_SQL, ["uf_cod"]),
+    ("monthly_series", panel_sql.MONTHLY_SERIES_SQL, ["data_competencia"]),
 ]
 
 
