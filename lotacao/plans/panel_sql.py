@@ -84,7 +84,7 @@ cells AS (
     FROM body
 ),
 metric_lines AS (
-    SELECT path, metrica, header, linha, celulas,
+    SELECT path, metrica, header, linha, celulas, replace(raw[1], '"', '') AS rotulo,
            regexp_extract(celulas[1], '^([0-9]+)\s+(.+)$', 1) AS digits,
            regexp_replace(regexp_extract(celulas[1], '^([0-9]+)\s+(.+)$', 2), '^\s+|\s+$', '', 'g') AS nome
     FROM cells
@@ -92,7 +92,7 @@ metric_lines AS (
       AND regexp_matches(celulas[1], '^([0-9]+)\s+(.+)$')
 ),
 kept AS (
-    SELECT path, metrica, header, linha, celulas, digits::BIGINT AS ent_cod, nome AS ent_nome,
+    SELECT path, metrica, header, linha, celulas, rotulo, digits::BIGINT AS ent_cod, nome AS ent_nome,
            substr(digits, 1, 2)::INTEGER AS uf_cod
     FROM metric_lines WHERE NOT starts_with(digits, '00')
 ),
@@ -334,3 +334,80 @@ SELECT make_date(2025, mes, 1) AS data_competencia, aih_aprovadas,
        aih_aprovadas IS NOT NULL AND row_number() OVER (ORDER BY aih_aprovadas ASC NULLS LAST, mes) = 1 AS vale
 FROM (SELECT mes, sum(aih_aprovadas) AS aih_aprovadas FROM fact_ratios WHERE ano = 2025 GROUP BY mes)
 """
+
+SNIFF_HEADERS_SQL = EXPORTS_CTE + """
+SELECT path, regexp_replace(lines[1], '^\\s+|\\s+$', '', 'g') AS linha1,
+       regexp_replace(lines[2], '^\\s+|\\s+$', '', 'g') AS linha2
+FROM split
+"""
+
+BUILD_PANEL_SQL = EXPORTS_CTE + """
+SELECT *, row_number() OVER (ORDER BY ent_cod, ent_nome, ano, mes) AS posicao FROM panel
+"""
+
+SORT_PANEL_SQL = EXPORTS_CTE + """
+SELECT ent_cod, ent_nome, competencia, row_number() OVER (ORDER BY ent_cod, ent_nome, ano, mes) AS posicao
+FROM fact_ratios
+"""
+
+SORT_BY_VOLUME_SQL = EXPORTS_CTE + """
+SELECT ent_cod, ent_nome, aih_aprovadas,
+       row_number() OVER (ORDER BY aih_aprovadas DESC, ent_cod, ent_nome) AS posicao
+FROM annual
+"""
+
+ENTITY_CATALOG_SQL = EXPORTS_CTE + """
+SELECT e.ent_cod, e.ent_nome, e.uf_cod, s.uf_sigla, s.uf_nome, s.regiao
+FROM (SELECT DISTINCT ent_cod, ent_nome, uf_cod FROM aligned) e LEFT JOIN states s USING (uf_cod)
+"""
+
+COUNT_ABOVE_THRESHOLD_SQL = EXPORTS_CTE + """
+SELECT 60.0::DOUBLE AS limiar,
+       (SELECT count(*) FROM (
+            SELECT uf_cod FROM fact_ratios WHERE ano = 2025 GROUP BY uf_cod
+            HAVING sum(dias_permanencia) / nullif(sum(leitos_sus_total * dias_no_mes), 0) * 100 > 60)) AS estados,
+       (SELECT count(*) FROM (
+            SELECT ent_cod, ent_nome FROM fact_ratios WHERE ano = 2025 GROUP BY ent_cod, ent_nome
+            HAVING sum(dias_permanencia) / nullif(sum(leitos_sus_total * dias_no_mes), 0) * 100 > 60)) AS entidades
+"""
+
+RATIO_OF_SUMS_GAP_SQL = EXPORTS_CTE + """
+SELECT o_sum AS ocupacao_razao_somas, o_avg AS ocupacao_media_razoes, o_sum - o_avg AS ocupacao_gap,
+       p_sum AS permanencia_razao_somas, p_avg AS permanencia_media_razoes, p_sum - p_avg AS permanencia_gap
+FROM (
+    SELECT coalesce(sum(dias_permanencia), 0)
+               / nullif(coalesce(sum(leitos_sus_total), 0) * max(dias_no_periodo), 0) * 100 AS o_sum,
+           avg(taxa_ocupacao_pct) AS o_avg,
+           coalesce(sum(dias_permanencia), 0) / nullif(coalesce(sum(aih_aprovadas), 0), 0) AS p_sum,
+           avg(media_permanencia) AS p_avg
+    FROM annual
+)
+"""
+
+POPULATION_GAPS_SQL = EXPORTS_CTE + """
+SELECT p.ent_cod, p.ent_nome, (SELECT max(ano) FROM population_rows)::INTEGER AS ano_global,
+       l.ano::INTEGER AS ultimo_ano, l.populacao AS populacao_ultimo_ano
+FROM (SELECT DISTINCT ent_cod, ent_nome FROM panel WHERE populacao IS NULL) p
+LEFT JOIN (
+    SELECT ent_cod, max(ano) AS ano, arg_max(populacao, ano::VARCHAR || '|' || path) AS populacao
+    FROM population_rows GROUP BY ent_cod
+) l USING (ent_cod)
+"""
+
+CELL_QUALITY_COUNTS_SQL = EXPORTS_CTE + """
+SELECT metrica,
+       CASE WHEN regexp_matches(celula, '^-?[0-9]+(,[0-9]+)?$') THEN 'numero'
+            WHEN celula = '-' THEN 'traco' WHEN celula = '' THEN 'vazio' ELSE 'invalido' END AS classe,
+       count(*) AS celulas
+FROM (
+    SELECT k.metrica, k.celulas[p.pos] AS celula
+    FROM kept k, LATERAL (SELECT unnest(range(1, len(k.header) + 1)) AS pos) p
+    WHERE regexp_matches(k.header[p.pos], '""" + MONTHS_PATTERN + """') AND p.pos <= len(k.celulas)
+)
+GROUP BY ALL
+"""
+
+ENTITY_LABEL_VARIANTS_SQL = EXPORTS_CTE + """
+SELECT ent_cod, count(DISTINCT rotulo) AS rotulos, count(DISTINCT ent_nome) AS nomes, min(ent_nome) AS nome_min
+FROM kept GROUP BY ent_cod
+"""

@@ -29,6 +29,16 @@ CASES = [
     ("state_monthly_panel", panel_sql.STATE_MONTHLY_PANEL_SQL, ["uf_cod", "ano", "mes"]),
     ("state_annual_indicators", panel_sql.STATE_ANNUAL_INDICATORS_SQL, ["uf_cod"]),
     ("monthly_series", panel_sql.MONTHLY_SERIES_SQL, ["data_competencia"]),
+    ("sniff_headers", panel_sql.SNIFF_HEADERS_SQL, ["path"]),
+    ("build_panel", panel_sql.BUILD_PANEL_SQL, ["ent_cod", "ent_nome", "ano", "mes"]),
+    ("sort_panel", panel_sql.SORT_PANEL_SQL, ["ent_cod", "ent_nome", "competencia"]),
+    ("sort_by_volume", panel_sql.SORT_BY_VOLUME_SQL, ["ent_cod", "ent_nome"]),
+    ("entity_catalog", panel_sql.ENTITY_CATALOG_SQL, ["ent_cod", "ent_nome"]),
+    ("count_above_threshold", panel_sql.COUNT_ABOVE_THRESHOLD_SQL, []),
+    ("ratio_of_sums_gap", panel_sql.RATIO_OF_SUMS_GAP_SQL, []),
+    ("population_gaps", panel_sql.POPULATION_GAPS_SQL, ["ent_cod", "ent_nome"]),
+    ("cell_quality_counts", panel_sql.CELL_QUALITY_COUNTS_SQL, ["metrica", "classe"]),
+    ("entity_label_variants", panel_sql.ENTITY_LABEL_VARIANTS_SQL, ["ent_cod"]),
 ]
 
 
