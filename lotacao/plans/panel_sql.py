@@ -78,7 +78,7 @@ body AS (
     WHERE r.metrica IS NOT NULL AND len(r.lines) >= 4
 ),
 cells AS (
-    SELECT path, metrica, header, linha, string_split(texto, ';') AS raw,
+    SELECT path, metrica, header, linha, texto, string_split(texto, ';') AS raw,
            list_transform(string_split(texto, ';'),
                           lambda c: regexp_replace(replace(c, '"', ''), '^\s+|\s+$', '', 'g')) AS celulas
     FROM body
@@ -411,3 +411,68 @@ ENTITY_LABEL_VARIANTS_SQL = EXPORTS_CTE + """
 SELECT ent_cod, count(DISTINCT rotulo) AS rotulos, count(DISTINCT ent_nome) AS nomes, min(ent_nome) AS nome_min
 FROM kept GROUP BY ent_cod
 """
+
+SCAN_MONTHLY_REPORTS_SQL = EXPORTS_CTE + """
+SELECT k.path, k.metrica, k.ent_cod, k.ent_nome, substr(k.header[p.pos], 1, 4)::INTEGER AS ano,
+       list_position(['Jan','Fev','Mar','Abr','Mai','Jun','Jul','Ago','Set','Out','Nov','Dez'],
+                     substr(k.header[p.pos], 6, 3))::INTEGER AS mes,
+       printf('%04d-%02d', substr(k.header[p.pos], 1, 4)::INTEGER,
+              list_position(['Jan','Fev','Mar','Abr','Mai','Jun','Jul','Ago','Set','Out','Nov','Dez'],
+                            substr(k.header[p.pos], 6, 3))) AS competencia,
+       CASE WHEN p.pos <= len(k.celulas) AND regexp_matches(k.celulas[p.pos], '^-?[0-9]+(,[0-9]+)?$')
+            THEN replace(k.celulas[p.pos], ',', '.')::DOUBLE END AS valor
+FROM kept k, LATERAL (SELECT unnest(range(1, len(k.header) + 1)) AS pos) p
+WHERE regexp_matches(k.header[p.pos], '""" + MONTHS_PATTERN + """')
+"""
+
+PERIOD_CALENDAR_SQL = EXPORTS_CTE + """
+SELECT rotulo, ano, mes, CASE WHEN mes IS NOT NULL THEN printf('%04d-%02d', ano, mes) END AS competencia,
+       CASE WHEN mes IS NOT NULL THEN day(last_day(make_date(ano, mes, 1)))::INTEGER END AS dias_no_mes
+FROM (
+    SELECT rotulo, substr(rotulo, 1, 4)::INTEGER AS ano,
+           CASE WHEN list_position(['Jan','Fev','Mar','Abr','Mai','Jun','Jul','Ago','Set','Out','Nov','Dez'],
+                                   substr(rotulo, 6, 3)) > 0
+                THEN list_position(['Jan','Fev','Mar','Abr','Mai','Jun','Jul','Ago','Set','Out','Nov','Dez'],
+                                   substr(rotulo, 6, 3))::INTEGER END AS mes
+    FROM (SELECT DISTINCT unnest(header) AS rotulo FROM routed WHERE metrica IS NOT NULL AND metrica <> 'populacao')
+    WHERE regexp_matches(rotulo, '^[0-9]{4}/\\p{L}{3}$')
+)
+"""
+
+REJECTED_LINES_SQL = EXPORTS_CTE + """
+SELECT path, linha::INTEGER AS linha, motivo FROM (
+    SELECT path, linha,
+        CASE WHEN len(raw) > len(header) THEN 'celulas_a_mais'
+             WHEN NOT regexp_matches(celulas[1], '^([0-9]+)\\s+(.+)$')
+                  OR starts_with(regexp_extract(celulas[1], '^([0-9]+)\\s+(.+)$', 1), '00') THEN 'nao_entidade'
+             WHEN len(list_filter(range(1, len(header) + 1), lambda q:
+                      regexp_matches(header[q], '""" + MONTHS_PATTERN + """') AND q <= len(celulas)
+                      AND celulas[q] <> '' AND celulas[q] <> '-'
+                      AND NOT regexp_matches(celulas[q], '^-?[0-9]+(,[0-9]+)?$'))) > 0 THEN 'celula_invalida'
+        END AS motivo
+    FROM cells WHERE metrica <> 'populacao' AND length(texto) > 0
+)
+WHERE motivo IS NOT NULL
+"""
+
+KPI_RECONCILIATION_SQL = EXPORTS_CTE + """
+, routes AS (
+    SELECT coalesce(sum(aih_aprovadas), 0) AS a, coalesce(sum(dias_permanencia), 0) AS d,
+           coalesce(sum(valor_total), 0)::DOUBLE AS v, coalesce(sum(leitos_sus_total), 0) AS b,
+           max(dias_no_periodo) AS days
+    FROM annual
+), monthly AS (
+    SELECT sum(aih_aprovadas) AS a, sum(dias_permanencia) AS d, sum(leitos_sus_total * dias_no_mes) AS bd,
+           sum(valor_total)::DOUBLE AS v
+    FROM fact_ratios WHERE ano = 2025 AND NOT competencia_suspeita
+), kpis AS (
+    SELECT 'aih_aprovadas' AS kpi, r.a AS anual, m.a AS mensal FROM routes r, monthly m
+    UNION ALL SELECT 'taxa_ocupacao_pct', r.d / nullif(r.b * r.days, 0) * 100, m.d / nullif(m.bd, 0) * 100
+        FROM routes r, monthly m
+    UNION ALL SELECT 'media_permanencia', r.d / nullif(r.a, 0), m.d / nullif(m.a, 0) FROM routes r, monthly m
+    UNION ALL SELECT 'custo_medio_aih', r.v / nullif(r.a, 0), m.v / nullif(m.a, 0) FROM routes r, monthly m
+)
+SELECT kpi, 'anual' AS rota, anual AS valor, 0.0 AS diferenca_relativa FROM kpis
+UNION ALL
+SELECT kpi, 'mensal', mensal, (mensal - anual) / nullif(anual, 0) FROM kpis
+"""

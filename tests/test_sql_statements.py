@@ -39,6 +39,10 @@ CASES = [
     ("population_gaps", panel_sql.POPULATION_GAPS_SQL, ["ent_cod", "ent_nome"]),
     ("cell_quality_counts", panel_sql.CELL_QUALITY_COUNTS_SQL, ["metrica", "classe"]),
     ("entity_label_variants", panel_sql.ENTITY_LABEL_VARIANTS_SQL, ["ent_cod"]),
+    ("scan_monthly_reports", panel_sql.SCAN_MONTHLY_REPORTS_SQL, ["path", "ent_cod", "ent_nome", "competencia"]),
+    ("period_calendar", panel_sql.PERIOD_CALENDAR_SQL, ["rotulo"]),
+    ("rejected_lines", panel_sql.REJECTED_LINES_SQL, ["path", "linha"]),
+    ("kpi_reconciliation", panel_sql.KPI_RECONCILIATION_SQL, ["kpi", "rota"]),
 ]
 
 
