@@ -476,3 +476,47 @@ SELECT kpi, 'anual' AS rota, anual AS valor, 0.0 AS diferenca_relativa FROM kpis
 UNION ALL
 SELECT kpi, 'mensal', mensal, (mensal - anual) / nullif(anual, 0) FROM kpis
 """
+
+SUPERSEDED_FILES_SQL = EXPORTS_CTE + """
+, all_files AS (
+    SELECT path, content FROM report_files UNION ALL SELECT path, content FROM population_files
+), copies AS (
+    SELECT path, count(*) OVER (PARTITION BY content) > 1 AS copia_identica FROM all_files
+), judged AS (
+    SELECT k.path, count(*) AS linhas, count(*) FILTER (WHERE w.path <> k.path) AS vencidas
+    FROM kept k JOIN winners w ON k.metrica = w.metrica AND k.ent_cod = w.ent_cod AND k.ent_nome = w.ent_nome
+    GROUP BY k.path
+)
+SELECT r.path, r.metrica, coalesce(j.linhas, 0)::BIGINT AS linhas, coalesce(j.vencidas, 0)::BIGINT AS vencidas,
+       coalesce(c.copia_identica, false) AS copia_identica
+FROM routed r LEFT JOIN judged j ON r.path = j.path LEFT JOIN copies c ON r.path = c.path
+WHERE r.metrica IS NOT NULL AND r.metrica <> 'populacao'
+"""
+
+EXPORT_REVISIONS_SQL = EXPORTS_CTE + """
+, previous AS (
+    SELECT k.metrica, k.ent_cod, k.ent_nome, max(k.path) AS anterior
+    FROM kept k JOIN winners w ON k.metrica = w.metrica AND k.ent_cod = w.ent_cod AND k.ent_nome = w.ent_nome
+    WHERE k.path < w.path GROUP BY ALL
+), sides AS (
+    SELECT w.metrica, w.ent_cod, w.ent_nome, w.path, true AS venc
+    FROM winners w JOIN previous p ON w.metrica = p.metrica AND w.ent_cod = p.ent_cod AND w.ent_nome = p.ent_nome
+    UNION ALL
+    SELECT metrica, ent_cod, ent_nome, anterior, false FROM previous
+), side_cells AS (
+    SELECT s.metrica, s.ent_cod, s.ent_nome, s.venc,
+           printf('%04d-%02d', substr(k.header[p.pos], 1, 4)::INTEGER,
+                  list_position(['Jan','Fev','Mar','Abr','Mai','Jun','Jul','Ago','Set','Out','Nov','Dez'],
+                                substr(k.header[p.pos], 6, 3))) AS competencia,
+           CASE WHEN p.pos <= len(k.celulas) AND regexp_matches(k.celulas[p.pos], '^-?[0-9]+(,[0-9]+)?$')
+                THEN replace(k.celulas[p.pos], ',', '.')::DOUBLE END AS valor
+    FROM sides s
+    JOIN kept k ON k.metrica = s.metrica AND k.ent_cod = s.ent_cod AND k.ent_nome = s.ent_nome AND k.path = s.path,
+    LATERAL (SELECT unnest(range(1, len(k.header) + 1)) AS pos) p
+    WHERE regexp_matches(k.header[p.pos], '""" + MONTHS_PATTERN + """')
+)
+SELECT metrica, competencia, count(DISTINCT ent_cod::VARCHAR || '|' || ent_nome) AS entidades,
+       sum(valor) FILTER (WHERE venc) AS soma_vencedora, sum(valor) FILTER (WHERE NOT venc) AS soma_anterior,
+       sum(valor) FILTER (WHERE venc) - sum(valor) FILTER (WHERE NOT venc) AS diferenca
+FROM side_cells GROUP BY metrica, competencia
+"""

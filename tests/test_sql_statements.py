@@ -43,6 +43,8 @@ CASES = [
     ("period_calendar", panel_sql.PERIOD_CALENDAR_SQL, ["rotulo"]),
     ("rejected_lines", panel_sql.REJECTED_LINES_SQL, ["path", "linha"]),
     ("kpi_reconciliation", panel_sql.KPI_RECONCILIATION_SQL, ["kpi", "rota"]),
+    ("superseded_files", panel_sql.SUPERSEDED_FILES_SQL, ["path"]),
+    ("export_revisions", panel_sql.EXPORT_REVISIONS_SQL, ["metrica", "competencia"]),
 ]
 
 
