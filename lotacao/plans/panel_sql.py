@@ -520,3 +520,37 @@ SELECT metrica, competencia, count(DISTINCT ent_cod::VARCHAR || '|' || ent_nome)
        sum(valor) FILTER (WHERE venc) - sum(valor) FILTER (WHERE NOT venc) AS diferenca
 FROM side_cells GROUP BY metrica, competencia
 """
+
+LATE_ARRIVALS_SQL = EXPORTS_CTE + """
+, landing_times AS (SELECT path, modified FROM report_files)
+SELECT k.path, k.metrica, t.modified, count(*) AS linhas_atrasadas
+FROM kept k
+JOIN winners w ON k.metrica = w.metrica AND k.ent_cod = w.ent_cod AND k.ent_nome = w.ent_nome
+JOIN landing_times t ON t.path = k.path
+JOIN landing_times tw ON tw.path = w.path
+WHERE w.path <> k.path AND t.modified > tw.modified
+GROUP BY k.path, k.metrica, t.modified
+"""
+
+MISSING_METRICS_SQL = EXPORTS_CTE + """
+, found AS (SELECT DISTINCT metrica FROM routed WHERE metrica IS NOT NULL),
+expected AS (
+    SELECT unnest(['aih_aprovadas', 'internacoes', 'dias_permanencia', 'media_permanencia', 'valor_total', 'obitos',
+                   'leitos_int_sus', 'leitos_int_exist', 'leitos_comp_sus', 'leitos_comp_exist', 'populacao']) AS metrica
+),
+entities AS (SELECT DISTINCT ent_cod, ent_nome FROM kept),
+present AS (SELECT DISTINCT metrica, ent_cod, ent_nome FROM kept)
+SELECT e.metrica, NULL::BIGINT AS ent_cod, NULL::VARCHAR AS ent_nome
+FROM expected e WHERE e.metrica NOT IN (SELECT metrica FROM found)
+UNION ALL
+SELECT f.metrica, n.ent_cod, n.ent_nome
+FROM found f, entities n
+WHERE f.metrica <> 'populacao'
+  AND NOT EXISTS (SELECT 1 FROM present p
+                  WHERE p.metrica = f.metrica AND p.ent_cod = n.ent_cod AND p.ent_nome = n.ent_nome)
+UNION ALL
+SELECT 'populacao', n.ent_cod, n.ent_nome
+FROM entities n
+WHERE 'populacao' IN (SELECT metrica FROM found)
+  AND NOT EXISTS (SELECT 1 FROM population_rows r WHERE r.ent_cod = n.ent_cod)
+"""

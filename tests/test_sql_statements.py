@@ -45,6 +45,8 @@ CASES = [
     ("kpi_reconciliation", panel_sql.KPI_RECONCILIATION_SQL, ["kpi", "rota"]),
     ("superseded_files", panel_sql.SUPERSEDED_FILES_SQL, ["path"]),
     ("export_revisions", panel_sql.EXPORT_REVISIONS_SQL, ["metrica", "competencia"]),
+    ("late_arrivals", panel_sql.LATE_ARRIVALS_SQL, ["path"]),
+    ("missing_metrics", panel_sql.MISSING_METRICS_SQL, ["metrica", "ent_cod", "ent_nome"]),
 ]
 
 
