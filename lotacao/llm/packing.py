@@ -9,6 +9,7 @@ hundred, are gathered into new pools, where the rest is placed by best fit.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -20,9 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotacao.llm.token_counts import byte_letters
 from lotacao.llm.words import slices
 from lotacao.plans.workspace import run_folder
 
+#: Small Latin letters, which normalization leaves alone and the merge model takes as they are, then perhaps a mark.
+PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")
 #: Tokens of one pool, four bytes each: what a task holds at a time.
 POOL_TOKENS = 12_000_000
 
@@ -102,18 +106,40 @@ class WordIds(dict):
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.letters = dict(enumerate(byte_letters()))
+        self._keep({})
+
+    def _keep(self, words: dict[bytes, bytes]) -> None:
+        self.clear()
+        self.update(words)
+        for mark in (b".", b","):
+            self[mark] = self._whole([mark])[0]
+
+    def _whole(self, words: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+
+    def _add(self, words: set[bytes]) -> None:
+        others = []
+        for word in words:
+            if found := PLAIN.fullmatch(word):
+                stem, mark = found.groups()
+                if stem not in self:
+                    tokens = self.tokenizer.model.tokenize(stem.decode("latin-1").translate(self.letters))
+                    self[stem] = np.array([t.id for t in tokens], "<u4").tobytes()
+                if mark:
+                    self[word] = self[stem] + self[mark]
+            else:
+                others.append(word)
+        self.update(zip(others, self._whole(others), strict=True))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         # Special strings count only as written, so texts that may hold one keep their case.
         split = [(t if b"<|" in t else t.lower()).split() for t in (t or b"" for t in texts)]
         seen = set().union(*split)
         if len(self) > self.limit:
-            recent = {w: self[w] for w in seen.intersection(self)}
-            self.clear()
-            self.update(recent)
-        new = list(seen.difference(self))
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+            self._keep({w: self[w] for w in seen.intersection(self)})
+        self._add(seen.difference(self))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
