@@ -47,6 +47,16 @@ def _cells(anchors: np.ndarray, cells: int) -> list[np.ndarray]:
     return [(low % np.uint64(cells)).astype(np.int64), (high % np.uint64(cells)).astype(np.int64) + cells]
 
 
+def _compact(ascending: np.ndarray) -> bytes:
+    """Steps between ascending numbers, first all low bytes, then all higher ones, which a shuffle compresses well."""
+    return np.ascontiguousarray(np.diff(ascending, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _expanded(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def repeat_sketch(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
     """Bits of the cells counted twice or more, packed, and the number of cells of each row.
 
@@ -65,7 +75,7 @@ def repeat_sketch(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
             codes = ((found % span) << 1 | (counts > 1)).astype("<u4")
             numbers = found // span
             starts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
-            parts = [c.tobytes() for c in np.split(codes, starts[1:])]
+            parts = [_compact(c) for c in np.split(codes, starts[1:])]
             return pa.record_batch([pa.array(numbers[starts].astype(np.int32)), pa.array(parts, pa.binary())], names=["range", "cells"])
 
         for batch in batches:
@@ -94,7 +104,7 @@ def repeat_sketch(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
                     yield bits()
                     counts[:] = 0
                 number = value
-                codes = np.frombuffer(part.as_py(), "<u4")
+                codes = _expanded(part.as_py())
                 places = codes >> 1
                 counts[places] = np.minimum(counts[places] + 1 + (codes & 1), 2)
         if number is not None:
@@ -159,7 +169,7 @@ def repeated_words(docs: DataFrame, width: int = 20) -> DataFrame:
 
     folder = run_folder(spark, "windows")
     schema = f"doc_id {kind}, start int, first long, second int"
-    docs.mapInArrow(suspected, schema).write.parquet(folder)
+    docs.mapInArrow(suspected, schema).write.option("compression", "zstd").parquet(folder)
     windows = spark.read.schema(schema).parquet(folder)
     # Every task sent one window of a kind at most, so no group is larger than the number of tasks.
     place = F.row_number().over(Window.partitionBy("first", "second").orderBy("doc_id", "start"))
