@@ -72,14 +72,14 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """Occurrences ``n`` of each word, by ``hash``; ends count as a word. ``texts`` has one binary column."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, totals, restarts = WordNumbers(), np.zeros(0, np.int64), 0
+        words, totals, restarts = WordNumbers(300_000), np.zeros(0, np.int64), 0
 
         def rows(hashes: np.ndarray) -> pa.RecordBatch:
             return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(totals)], names=["hash", "n"])
 
         hashes = words.hashes
         for batch in batches:
-            for _, part in slices(batch.column(0)):
+            for _, part in slices(batch.column(0), 1_500_000):
                 numbers = words.numbers(_flat(part)[0])
                 if words.restarts > restarts:
                     yield rows(hashes)
@@ -101,7 +101,7 @@ def bigram_filter(texts: DataFrame, tokens: int) -> np.ndarray:
     least = -(-TOKEN_BITS * tokens // MOST_BITS)
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, waiting, held = WordNumbers(), [], 0
+        words, waiting, held = WordNumbers(300_000), [], 0
 
         def parts() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(waiting), return_counts=True)
@@ -114,10 +114,10 @@ def bigram_filter(texts: DataFrame, tokens: int) -> np.ndarray:
             return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["segment", "pairs", "counts"])
 
         for batch in batches:
-            for _, part in slices(batch.column(0)):
+            for _, part in slices(batch.column(0), 1_500_000):
                 waiting.append(_pairs(words.hashed(_flat(part)[0])))
                 held += len(waiting[-1])
-                if held > 8_000_000:
+                if held > 2_000_000:
                     yield parts()
                     waiting, held = [], 0
         if waiting:
@@ -159,7 +159,7 @@ class _Reader:
     """Looks words and pairs up in a model, inside a task."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.words, self.restarts = model, WordNumbers(), 0
+        self.model, self.words, self.restarts = model, WordNumbers(300_000), 0
         self.known = np.zeros(0, np.int64)
 
     def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -201,7 +201,7 @@ def _best_weights(texts: DataFrame, model: Broadcast) -> np.ndarray:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, sums = _Reader(model.value), np.zeros((64, len(WEIGHTS)))
         for batch in batches:
-            for _, part in slices(batch.column(0)):
+            for _, part in slices(batch.column(0), 1_500_000):
                 _, counts, share, kind = reader.mixture(_flat(part)[0])
                 own = (np.maximum(counts, 0) + 1) / (model.value.tokens + model.value.distinct + 1)
                 for k, weight in enumerate(WEIGHTS):
@@ -258,7 +258,7 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(shared.value)
         for batch in batches:
-            for at, part in slices(batch.column(1)):
+            for at, part in slices(batch.column(1), 1_500_000):
                 words, sizes = _flat(part)
                 hashes, counts, share, level = reader.mixture(words)
                 weight = shared.value.weights[level]
