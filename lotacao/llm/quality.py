@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotacao.llm.words import WordNumbers, sequence_hashes, slices
+from lotacao.llm.words import BASE, slices
 
 #: Characters that count as symbols.
 SYMBOLS = b"#*$%&|<>"
@@ -134,14 +134,16 @@ def language_references(docs: DataFrame, common: int = 100) -> dict[str | None,
     return references
 
 
-def _repeated_words(hashes: np.ndarray) -> int:
+def _repeated_words(words: list[bytes]) -> int:
     """Words in runs of three that occur twice or more."""
-    runs = sequence_hashes(hashes, 3)
-    if not len(runs):
+    if len(words) < 4:
         return 0
+    # Hashes of bytes hold within a process, which is enough within a text.
+    hashes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    runs = (hashes[:-2] * np.uint64(BASE) + hashes[1:-1]) * np.uint64(BASE) + hashes[2:]
     order = np.argsort(runs)
     same = runs[order[1:]] == runs[order[:-1]]
-    covered = np.zeros(len(hashes), bool)
+    covered = np.zeros(len(words), bool)
     at = order[np.append(same, False) | np.append(False, same)]
     for step in range(3):
         covered[at + step] = True
@@ -162,12 +164,12 @@ def quality(text: str | Column, lang: str | Column, references: dict, limits: Li
 
     @F.arrow_udf(f"{_COUNTS}, base_failed boolean, class_distance double, word_distance double, kept boolean")
     def judged(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        numbers, rows = WordNumbers(), []
+        rows = []
         langs = langs.to_pylist()
         for start, part in slices(texts):
             for own, text in zip(langs[start:], (t or b"" for t in part), strict=False):
                 words, counts = text.split(), _byte_counts(text)
-                n, repeated = len(words), _repeated_words(numbers.hashed(words))
+                n, repeated = len(words), _repeated_words(words)
                 failed = n < limits.least_words or 100 * repeated > limits.most_repeated_percent * n
                 near = [references[own]] if own in references else list(references.values())
                 classes = CLASSES @ counts
