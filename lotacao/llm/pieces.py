@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -67,8 +68,8 @@ class Lattices:
 
     def forget(self) -> None:
         self.ends: dict[str, int] = {}  # the last node of each word
-        self.sums, self.ids, self.starts = np.empty(0), np.empty(0, np.int32), np.empty(0, np.int64)
-        self.firsts = np.zeros(1, np.int64)  # each node's first edge
+        self.sums, self.ids, self.starts = np.empty(0, np.float32), np.empty(0, np.int32), np.empty(0, np.int32)
+        self.firsts = np.zeros(1, np.int32)  # each node's first edge
         self.nodes = 0
 
     def _edges(self, text: np.ndarray, word_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,12 +119,12 @@ class Lattices:
         sums = np.cumsum(chance)
         sums -= np.repeat(sums[groups] - chance[groups], np.diff(np.append(groups, len(end))))
         sums[np.append(groups[1:], len(end)) - 1] = 1.0
-        firsts = np.zeros(len(text), np.int64)
+        firsts = np.zeros(len(text), np.int32)
         firsts[end[groups] - 1] = groups + len(self.ids)
         self.firsts = np.concatenate([self.firsts, firsts])
-        self.sums = np.concatenate([self.sums, sums])
+        self.sums = np.concatenate([self.sums, sums.astype(np.float32)])
         self.ids = np.concatenate([self.ids, ids])
-        self.starts = np.concatenate([self.starts, np.where(first, -1, self.nodes + start)])
+        self.starts = np.concatenate([self.starts, np.where(first, -1, self.nodes + start).astype(np.int32)])
         self.ends.update(zip(words, (self.nodes + ends).tolist(), strict=True))
         self.nodes += len(text)
 
@@ -137,7 +138,7 @@ class Lattices:
             self._add(list(new))
         sizes = np.array([len(words) for words in split])
         owner = np.repeat(np.arange(len(texts)), sizes)
-        node = np.fromiter((self.ends[w] for words in split for w in words), np.int64, len(owner))
+        node = np.fromiter(map(self.ends.__getitem__, chain.from_iterable(split)), np.int32, len(owner))
         number = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         state = seeds[owner] + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         left, steps = np.arange(len(owner)), []
@@ -176,7 +177,7 @@ def sampled_pieces(text: str | Column, key: str | Column, model_file: str, seed:
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array, keys: pa.Array) -> pa.Array:
         table, found = lattices(model_file, flatness), []
-        for start, part in slices(texts):
+        for start, part in slices(texts, 1_000_000):
             seeds = [xxhash.xxh64_intdigest(k or b"", seed) for k in keys.slice(start, len(part)).to_pylist()]
             ids, sizes = table.sample(part, np.array(seeds, np.uint64))
             missing = np.array([t is None for t in part] + [False])
