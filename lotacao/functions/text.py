@@ -25,9 +25,9 @@ def text_lines(text: Column) -> Column:
     A final line ending does not open an extra empty line, and empty text has
     no lines.
     """
-    body = F.regexp_replace(text, "\n$", "")
+    body = F.regexp_replace(text, r"\n\z", "")
     lines = F.split(body, "\n")
-    lines = F.transform(lines, lambda line: F.regexp_replace(line, "\r$", ""))
+    lines = F.transform(lines, lambda line: F.regexp_replace(line, r"\r\z", ""))
     return F.when(text == "", F.array().cast("array<string>")).otherwise(lines)
 
 

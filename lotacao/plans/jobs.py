@@ -9,7 +9,6 @@ also cuts the lineage.
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +46,12 @@ ANNUAL_SCHEMA = (
 )
 
 
-def landed_inputs(spark: SparkSession, location: str, year: int, threshold: float) -> LandedData:
-    """Landed tables from ``location``: Parquet tables of landed files, or a landing folder of raw files."""
-    if os.path.exists(os.path.join(location, "report_files.parquet")) or location.endswith("/"):
-        return LandedData(spark, location.rstrip("/"), year=year, threshold=threshold)
-    return LandedData(spark, landed=landing.read_landing(spark, location), year=year, threshold=threshold)
+def landed_inputs(spark: SparkSession, location: str, year: int, threshold: float, raw_files: bool = False) -> LandedData:
+    """Landed data from ``location``: Parquet tables of landed files, or with ``raw_files`` a landing folder."""
+    location = location.rstrip("/")
+    if raw_files:
+        return LandedData(spark, landed=landing.read_landing(spark, location), year=year, threshold=threshold)
+    return LandedData(spark, location, year=year, threshold=threshold)
 
 
 def run_monthly_fact_job(
@@ -61,6 +61,7 @@ def run_monthly_fact_job(
     year: int = quality.CLOSED_YEAR,
     threshold: float = quality.DEFAULT_THRESHOLD,
     states: DataFrame | None = None,
+    raw_files: bool = False,
 ) -> DataFrame:
     """Landed exports to the monthly fact (by year), annual table, national KPIs and suspect log.
 
@@ -69,7 +70,7 @@ def run_monthly_fact_job(
     text, and entities rejected for a metric (two kept lines in the winning
     export) to another; load counts are logged and written.
     """
-    data = landed_inputs(spark, input_location, year, threshold)
+    data = landed_inputs(spark, input_location, year, threshold, raw_files)
     panel.require_inputs(data.routed)
     out = output_location.rstrip("/")
 

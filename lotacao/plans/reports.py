@@ -299,6 +299,13 @@ def _extract(spark: SparkSession, folder: str) -> tuple[DataFrame, LandedData]:
     return mart.dashboard_extract(fact, g.assignments, d.states), d
 
 
+def _ungrouped_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract for measures that don't depend on the groups, without fitting any."""
+    d = _data(spark, folder)
+    nobody = spark.range(0).select(F.col("id").alias("ent_cod"), F.lit("").alias("ent_nome"), F.lit("").alias("cluster_nome"))
+    return mart.dashboard_extract(d.fact, nobody, d.states)
+
+
 def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The typed extract, written for the dashboard and read back."""
     return mart.write_extract(_extract(spark, folder)[0], f"{run_folder(spark, 'dashboard_extract')}/extrato")
@@ -311,11 +318,11 @@ def mart_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measures_by(spark: SparkSession, folder: str) -> DataFrame:
-    return mart.measures_by(_extract(spark, folder)[0], ["regiao", "ano"])
+    return mart.measures_by(_ungrouped_extract(spark, folder), ["regiao", "ano"])
 
 
 def slice_extract(spark: SparkSession, folder: str) -> DataFrame:
-    sliced = mart.slice_extract(_extract(spark, folder)[0], closed=True, regions=["Sudeste"])
+    sliced = mart.slice_extract(_ungrouped_extract(spark, folder), closed=True, regions=["Sudeste"])
     return sliced.select("ent_cod", "ent_nome", "competencia", "uf_sigla")
 
 
@@ -329,4 +336,4 @@ def entity_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def occupancy_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return mart.occupancy_ranking(_extract(spark, folder)[0])
+    return mart.occupancy_ranking(_ungrouped_extract(spark, folder))
