@@ -25,8 +25,9 @@ from lotacao.llm.token_counts import byte_letters
 from lotacao.llm.words import slices
 from lotacao.plans.workspace import run_folder
 
-#: Small Latin letters, which normalization leaves alone and the merge model takes as they are, then perhaps a mark.
-PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")
+#: Small Latin letters, which normalization leaves alone and the merge model takes as they are, then perhaps
+#: ASCII marks, which the tokenizer splits off as one run.
+PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
 #: Tokens of one pool, four bytes each: what a task holds at a time.
 POOL_TOKENS = 12_000_000
 
@@ -96,7 +97,7 @@ def fill(lengths: np.ndarray, capacity: int, last: bool) -> tuple[np.ndarray, np
 
 
 class WordIds(dict):
-    """Token ids of words, as little-endian 32-bit numbers; keeps only recent words once it is full."""
+    """Token ids of words, as little-endian 32-bit numbers; starts afresh once it holds ``limit`` words."""
 
     def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__()
@@ -107,40 +108,25 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.letters = dict(enumerate(byte_letters()))
-        self._keep({})
-
-    def _keep(self, words: dict[bytes, bytes]) -> None:
-        self.clear()
-        self.update(words)
-        for mark in (b".", b","):
-            self[mark] = self._whole([mark])[0]
-
-    def _whole(self, words: list[bytes]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-    def _add(self, words: set[bytes]) -> None:
-        others = []
-        for word in words:
-            if found := PLAIN.fullmatch(word):
-                stem, mark = found.groups()
-                if stem not in self:
-                    tokens = self.tokenizer.model.tokenize(stem.decode("latin-1").translate(self.letters))
-                    self[stem] = np.array([t.id for t in tokens], "<u4").tobytes()
-                if mark:
-                    self[word] = self[stem] + self[mark]
-            else:
-                others.append(word)
-        self.update(zip(others, self._whole(others), strict=True))
+
+    def __missing__(self, word: bytes) -> bytes:
+        found = PLAIN.fullmatch(word)
+        if not found:
+            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            encoded = np.array(ids, "<u4").tobytes()
+        elif found[2]:
+            encoded = self[found[1]] + self[found[2]]
+        else:
+            tokens = self.tokenizer.model.tokenize(word.decode("latin-1").translate(self.letters))
+            encoded = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        self[word] = encoded
+        return encoded
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        # Special strings count only as written, so texts that may hold one keep their case.
-        split = [(t if b"<|" in t else t.lower()).split() for t in (t or b"" for t in texts)]
-        seen = set().union(*split)
         if len(self) > self.limit:
-            self._keep({w: self[w] for w in seen.intersection(self)})
-        self._add(seen.difference(self))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+            self.clear()
+        # Special strings count only as written, so texts that may hold one keep their case.
+        return [b"".join(map(self.__getitem__, (t if b"<|" in t else t.lower()).split())) for t in (t or b"" for t in texts)]
 
 
 @lru_cache(maxsize=1)
