@@ -25,8 +25,8 @@ Z_NAMES = ["z_pressao", "z_permanencia", "z_leitos_mil", "z_uti"]
 DEFAULT_K = 3
 DEFAULT_RESTARTS = 50
 DEFAULT_SEED = 42
-MAX_ITERATIONS = 300
-TOLERANCE = 1e-10
+# Centres that moved by less than this (squared, in standard deviations) are checked for points that would still change group.
+NEARLY_STILL = 1e-8
 
 # Profile names for three groups, in the order they are chosen.
 HIGH_PRESSURE = "Alta pressão"
@@ -118,8 +118,9 @@ def _uniforms(codes, seed: int, run: int, step: int):
 
 
 _CANDIDATE_SCHEMA = "run int, key double, z array<double>"
-_PASS_SCHEMA = "run int, idx int, n bigint, d2 double, s array<double>, far array<array<double>>, far_d2 array<double>"
-_FAR_POINTS = 8
+_PASS_SCHEMA = "run int, idx int, n bigint, d2 double, s array<double>"
+
+
 def _candidates(points: DataFrame, centres: dict, identity: dict, seed: int, step: int) -> DataFrame:
     """Per run, each task's best next k-means++ centre (key = log(u) / D², largest wins).
 
@@ -154,7 +155,7 @@ def _candidates(points: DataFrame, centres: dict, identity: dict, seed: int, ste
 
 
 def _lloyd_pass(points: DataFrame, centres: dict) -> DataFrame:
-    """Per (run, cluster): members, squared distances and coordinate sums; per run its farthest points.
+    """Per (run, cluster): members, squared distances and coordinate sums.
 
     Runs with the same k are assigned together as one numpy tensor.
     """
@@ -184,14 +185,10 @@ def _lloyd_pass(points: DataFrame, centres: dict) -> DataFrame:
                     [np.bincount(flat, weights=np.broadcast_to(x[None, :, j], idx.shape).ravel(),
                                  minlength=len(runs) * k) for j in range(dims)], axis=-1
                 ).reshape(len(runs), k, dims)
-                top = min(_FAR_POINTS, n)
-                far_idx = np.argsort(-md, axis=1)[:, :top]
                 for i, run in enumerate(runs):
-                    far = x[far_idx[i]].tolist()
-                    far_d2 = md[i, far_idx[i]].tolist()
                     for j in np.nonzero(counts[i])[0]:
-                        out.append((run, int(j), int(counts[i, j]), float(dist[i, j]), sums[i, j].tolist(), far, far_d2))
-            yield pd.DataFrame(out, columns=["run", "idx", "n", "d2", "s", "far", "far_d2"])
+                        out.append((run, int(j), int(counts[i, j]), float(dist[i, j]), sums[i, j].tolist()))
+            yield pd.DataFrame(out, columns=["run", "idx", "n", "d2", "s"])
 
     partial = points.select("z").mapInPandas(step, _PASS_SCHEMA)
     dims = len(Z_NAMES)
@@ -199,23 +196,71 @@ def _lloyd_pass(points: DataFrame, centres: dict) -> DataFrame:
         F.sum("n").alias("n"),
         F.sum("d2").alias("d2"),
         *[F.sum(F.col("s")[j]).alias(f"s{j}") for j in range(dims)],
-        F.flatten(F.collect_list("far")).alias("far"),
-        F.flatten(F.collect_list("far_d2")).alias("far_d2"),
     )
 
 
+def _farthest(points: DataFrame, centres: dict) -> dict:
+    """Per run, the point farthest from its centre, or none if every point lies on one."""
+
+    def pick(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["z"].to_numpy())
+            out = []
+            for run, cs in centres.items():
+                d2 = ((x[:, None, :] - np.asarray(cs)[None, :, :]) ** 2).sum(-1).min(1)
+                i = int(d2.argmax())
+                out.append((run, float(d2[i]), x[i].tolist()))
+            yield pd.DataFrame(out, columns=["run", "key", "z"])
+
+    found = points.select("z").mapInPandas(pick, _CANDIDATE_SCHEMA).filter("key > 0")
+    rows = found.groupBy("run").agg(F.max(F.struct("key", "z"))["z"].alias("z")).collect()
+    return {r["run"]: list(r["z"]) for r in rows}
+
+
+def _unsettled(points: DataFrame, moves: dict) -> set:
+    """Runs in which some point is nearer to another centre after the move than to the one it was grouped by.
+
+    ``moves`` maps a run to its centres before and after. Differences within rounding don't count.
+    """
+
+    def compare(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["z"].to_numpy())
+            out = []
+            for run, (before, after) in moves.items():
+                label = ((x[:, None, :] - np.asarray(before)[None, :, :]) ** 2).sum(-1).argmin(1)
+                d2 = ((x[:, None, :] - np.asarray(after)[None, :, :]) ** 2).sum(-1)
+                own = d2[np.arange(len(x)), label]
+                if (own > d2.min(1) * (1 + 1e-12) + 1e-24).any():
+                    out.append(run)
+            yield pd.DataFrame({"run": pd.Series(out, dtype="int32")})
+
+    return {r["run"] for r in points.select("z").mapInPandas(compare, "run int").distinct().collect()}
+
+
 def fit_kmeans(
     points: DataFrame,
     ks=(DEFAULT_K,),
     restarts: int = DEFAULT_RESTARTS,
     seed: int = DEFAULT_SEED,
-    max_iterations: int = MAX_ITERATIONS,
 ) -> KMeansResult:
     """Lloyd's k-means with k-means++ starts, all restarts and all k in the same passes.
 
     ``points`` has the entity key and a ``z`` array column; cache it. Each pass
     is one Spark job: tasks assign their points with numpy and emit partial
     sums per (run, cluster), which Spark combines; only runs x k rows return.
+    A run ends when no point is nearer to another group's mean than to its own;
+    an empty group restarts at the point farthest from all centres.
     Restart r of a given k starts from the same draws whether it is fitted
     alone or inside a sweep. Returns, per k, the centres and inertia of the
     restart with the least inertia (ties to the lowest restart number).
@@ -234,33 +279,34 @@ def fit_kmeans(
             centres[r["run"]].append(list(r["c"]))
 
     inertia = {}
-    done = set()
+    active = set(centres)
     iteration = 0
     dims = len(Z_NAMES)
-    while len(done) < n_runs and iteration < max_iterations:
+    while active:
         iteration += 1
-        active = {run: cs for run, cs in centres.items() if run not in done}
         per_run = {}
-        for r in _lloyd_pass(points, active).collect():
+        for r in _lloyd_pass(points, {run: centres[run] for run in sorted(active)}).collect():
             per_run.setdefault(r["run"], []).append(r)
+        active &= set(per_run)  # without points there is nothing to group
+        still, empty = {}, {}
         for run, groups in per_run.items():
-            k = run_k[run]
             old = centres[run]
             inertia[run] = sum(g["d2"] for g in groups)
             new = [list(c) for c in old]
-            seen = set()
             for g in groups:
-                seen.add(g["idx"])
                 new[g["idx"]] = [g[f"s{j}"] / g["n"] for j in range(dims)]
-            empty = [i for i in range(k) if i not in seen]
-            if empty:
-                candidates = sorted(zip(groups[0]["far_d2"], groups[0]["far"]), key=lambda p: -p[0])
-                for i, (_d, point) in zip(empty, candidates):
-                    new[i] = list(point)
-            shift = max(sum((a - b) ** 2 for a, b in zip(c0, c1)) for c0, c1 in zip(old, new))
+            missing = set(range(len(old))) - {g["idx"] for g in groups}
+            if missing:
+                empty[run] = min(missing)
+            if max(sum((a - b) ** 2 for a, b in zip(c0, c1)) for c0, c1 in zip(old, new)) <= NEARLY_STILL:
+                still[run] = (old, new)
             centres[run] = new
-            if shift <= TOLERANCE and not empty:
-                done.add(run)
+        refilled = _farthest(points, {run: centres[run] for run in empty}) if empty else {}
+        for run, point in refilled.items():
+            centres[run][empty[run]] = point
+        still = {run: move for run, move in still.items() if run not in refilled}
+        if still:
+            active -= set(still) - _unsettled(points, still)
 
     best_centres, best_inertia = {}, {}
     for run, (k, _r) in enumerate(runs):
@@ -319,6 +365,8 @@ def _blocks(labelled: DataFrame, block_size: int, name: str) -> tuple[DataFrame,
     ), n_blocks
 
 
+# Block pairs of one task, at some hundred kilobytes each.
+PAIRS_PER_TASK = 64
 _SUMS_SCHEMA = "k int, ent_cod bigint, ent_nome string, cluster int, alvo int, soma double, n bigint"
 
 
@@ -340,8 +388,8 @@ def silhouette_sums(queries: DataFrame, targets: DataFrame, block_size: int = 40
     t_blocks, nt = _blocks(targets, block_size, "t")
     q_side = q_blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(nt - 1))).alias("t_bloco"))
     pairs = q_side.join(t_blocks, ["k", "t_bloco"])
-    n_pairs = pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    pairs = pairs.repartition(max(int(n_pairs), nq * nt))
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(max(partitions, math.ceil(nq * nt / PAIRS_PER_TASK)))
 
     def sums(batches):
         import numpy as np

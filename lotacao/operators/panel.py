@@ -71,8 +71,8 @@ def missing_metrics(scan: DataFrame, population: DataFrame, routed: DataFrame) -
     """Expected inputs that are absent.
 
     One row per entity and metric it has no row for, and per entity without a
-    population row; an expected name routed to no file at all gives one row
-    with null entity instead.
+    population row; an expected name routed to no file at all also gives one
+    row with null entity.
     """
     spark = scan.sparkSession
     found = set(routed_name_list(routed))
@@ -80,19 +80,17 @@ def missing_metrics(scan: DataFrame, population: DataFrame, routed: DataFrame) -
     absent = spark.createDataFrame(
         [(m,) for m in expected if m not in found], "metrica string"
     ).select("metrica", F.lit(None).cast("bigint").alias("ent_cod"), F.lit(None).cast("string").alias("ent_nome"))
-    covered = [m for m in METRICS if m in found]
     per_entity = scan.groupBy(*ENTITY).agg(F.collect_set("metrica").alias("_tem"))
     lacking = per_entity.select(
         *ENTITY,
-        F.explode(F.array_except(F.array(*[F.lit(m) for m in covered]).cast("array<string>"), F.col("_tem"))).alias(
+        F.explode(F.array_except(F.array(*[F.lit(m) for m in METRICS]), F.col("_tem"))).alias(
             "metrica"
         ),
     )
-    out = absent.unionByName(lacking.select("metrica", *ENTITY))
-    if POPULATION in found:
-        no_population = per_entity.select(*ENTITY).join(population.select("ent_cod").distinct(), "ent_cod", "left_anti")
-        out = out.unionByName(no_population.select(F.lit(POPULATION).alias("metrica"), *ENTITY))
-    return out
+    no_population = per_entity.select(*ENTITY).join(population.select("ent_cod").distinct(), "ent_cod", "left_anti")
+    return absent.unionByName(lacking.select("metrica", *ENTITY)).unionByName(
+        no_population.select(F.lit(POPULATION).alias("metrica"), *ENTITY)
+    )
 
 
 class MissingInputs(ValueError):

@@ -77,3 +77,27 @@ def suspect_rate_by_month(flags: DataFrame) -> DataFrame:
         F.count(F.when(F.col("competencia_suspeita"), F.lit(1))).alias("suspeitas"),
     )
     return grouped.withColumn("pct_suspeitas", safe_ratio("suspeitas", "entidades", 100.0))
+
+
+# Rule, value and limit: the value may not exceed the limit.
+CONSISTENCY_RULES = [
+    ("internacoes", "internacoes", "aih_aprovadas"),
+    ("obitos", "obitos", "aih_aprovadas"),
+    ("leitos_int", "leitos_int_sus", "leitos_int_exist"),
+    ("leitos_comp", "leitos_comp_sus", "leitos_comp_exist"),
+]
+
+
+def contradictory_months(fact: DataFrame) -> DataFrame:
+    """Entity-months whose metrics contradict each other, one row per broken rule.
+
+    Admissions and deaths can't exceed approved admissions, public beds can't exceed existing ones, and
+    patient-days need a bed. Such months often mix a revised export with an incomplete one.
+    """
+    def rule(name, value, limit):
+        return F.struct(F.lit(name).alias("motivo"), value.cast("double").alias("valor"), limit.cast("double").alias("limite"))
+
+    no_bed = F.when(F.col("leitos_sus_total") == 0, F.col("dias_permanencia"))
+    rules = [rule(name, F.col(value), F.col(limit)) for name, value, limit in CONSISTENCY_RULES]
+    checked = fact.select("ent_cod", "ent_nome", "competencia", F.inline(F.array(*rules, rule("sem_leito", no_bed, F.lit(0)))))
+    return checked.filter(F.col("valor") > F.col("limite"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotacao.functions.periods import month_start
 from lotacao.functions.ratios import indicator_columns, round_half_up, safe_ratio
 from lotacao.operators.quality import CLOSED_YEAR, valid_months
 
@@ -43,9 +44,12 @@ def annual_rollup(fact: DataFrame, year: int = CLOSED_YEAR, bed_days: bool = Fal
     With ``bed_days`` the rollup also keeps ``leito_dias``, the sum of public
     beds times days in month, for the bed-day route of the KPIs.
     """
-    rows = valid_months(fact, year)
+    return _totals(valid_months(fact, year), ENTITY, bed_days)
+
+
+def _totals(rows: DataFrame, keys: list[str], bed_days: bool = False) -> DataFrame:
     extra = [F.sum(F.col("leitos_sus_total") * F.col("dias_no_mes")).alias("leito_dias")] if bed_days else []
-    grouped = rows.groupBy(*ENTITY).agg(
+    grouped = rows.groupBy(*keys).agg(
         F.max("uf_cod").alias("uf_cod"),
         F.count_distinct("mes").alias("meses_validos"),
         _zero_sum("aih_aprovadas").alias("aih_aprovadas"),
@@ -59,7 +63,7 @@ def annual_rollup(fact: DataFrame, year: int = CLOSED_YEAR, bed_days: bool = Fal
         F.max("populacao").alias("populacao"),
         *extra,
     )
-    cols = ANNUAL_TOTALS + (["leito_dias"] if bed_days else [])
+    cols = ANNUAL_TOTALS + [k for k in keys if k not in ENTITY] + (["leito_dias"] if bed_days else [])
     return grouped.select(
         *[F.col(c).cast("bigint").alias(c) if c == "meses_validos" else F.col(c) for c in cols]
     ).withColumn("uf_cod", F.col("uf_cod").cast("int"))
@@ -75,6 +79,36 @@ def annual_indicators(fact: DataFrame, year: int = CLOSED_YEAR) -> DataFrame:
     return rollup.withColumns(annual_ratio_columns()).select(*ANNUAL_TOTALS, *ANNUAL_RATIOS)
 
 
+def yearly_indicators(fact: DataFrame) -> DataFrame:
+    """The annual table of every closed year, with ``ano``; a year is closed once the fact has all its twelve months."""
+    closed = fact.groupBy("ano").agg(F.count_distinct("mes").alias("_meses")).filter("_meses = 12").select("ano")
+    rows = fact.filter(~F.col("competencia_suspeita")).join(closed, "ano", "left_semi")
+    return _totals(rows, [*ENTITY, "ano"]).withColumns(annual_ratio_columns()).select("ano", *ANNUAL_TOTALS, *ANNUAL_RATIOS)
+
+
+def year_over_year(yearly: DataFrame) -> DataFrame:
+    """Each entity's closed years compared with its year before: changes in percent, or differences for ratios.
+
+    A change is null without the year before. The change in admissions also needs twelve valid months in both
+    years, because sums over fewer months don't compare.
+    """
+    compared = ["meses_validos", "aih_aprovadas", "leitos_sus_total", "custo_medio_aih", "taxa_ocupacao_pct", "media_permanencia"]
+    before = yearly.select(*ENTITY, (F.col("ano") + 1).alias("ano"), *[F.col(c).alias(f"{c}_antes") for c in compared])
+
+    def change(name: str):
+        return (safe_ratio(name, f"{name}_antes") - 1) * 100
+
+    whole = (F.col("meses_validos") == 12) & (F.col("meses_validos_antes") == 12)
+    return yearly.join(before, [*ENTITY, "ano"], "left").select(
+        *ENTITY, "ano", "meses_validos", "aih_aprovadas", "taxa_ocupacao_pct",
+        F.when(whole, change("aih_aprovadas")).alias("var_aih_pct"),
+        change("leitos_sus_total").alias("var_leitos_pct"),
+        change("custo_medio_aih").alias("var_custo_pct"),
+        (F.col("taxa_ocupacao_pct") - F.col("taxa_ocupacao_pct_antes")).alias("dif_ocupacao"),
+        (F.col("media_permanencia") - F.col("media_permanencia_antes")).alias("dif_permanencia"),
+    )
+
+
 def national_ratio_columns() -> dict:
     return indicator_columns(days="dias_no_periodo", stay_name="media_permanencia", full=False)
 
@@ -143,6 +177,20 @@ def state_monthly_panel(fact: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def state_monthly_series(fact: DataFrame, states: DataFrame, year: int = CLOSED_YEAR) -> DataFrame:
+    """Admissions, bed-day occupancy and share of incomplete entities per state and month of one year."""
+    grouped = fact.filter(F.col("ano") == year).groupBy("uf_cod", "ano", "mes").agg(
+        F.sum("aih_aprovadas").alias("aih_aprovadas"),
+        F.sum("dias_permanencia").alias("dias"),
+        F.sum(F.col("leitos_sus_total") * F.col("dias_no_mes")).alias("leito_dias"),
+        (F.avg(F.col("competencia_suspeita").cast("int")) * 100).alias("pct_suspeitas"),
+    )
+    return grouped.join(states.select("uf_cod", "uf_sigla"), "uf_cod", "left").select(
+        "uf_cod", "uf_sigla", month_start(F.col("ano"), F.col("mes")).alias("data_competencia"), "aih_aprovadas",
+        safe_ratio("dias", "leito_dias", 100.0).alias("taxa_ocupacao_pct"), "pct_suspeitas",
+    )
+
+
 def _bed_day_sums(rows: DataFrame) -> DataFrame:
     return rows.agg(
         F.sum("aih_aprovadas").alias("a"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lotacao.operators import align, clustering, panel, quality, rollup
 from lotacao.operators.indicators import FACT_COLUMNS
 from lotacao.operators.mart import mart_view
+from lotacao.plans import profiles
 from lotacao.plans.grouping import Grouping
 from lotacao.plans.landed import LandedData
 from lotacao.plans.workspace import run_folder
@@ -112,8 +113,15 @@ def run_cluster_job(
     The sweep is evidence only: the job keeps ``k`` whatever the scores say,
     and reuses the sweep's fit for it.
     """
-    out = output_location.rstrip("/")
     annual = locale_csv.read_locale_csv(spark, annual_location, ANNUAL_SCHEMA).cache()
+    return write_grouping(annual, output_location, k, restarts, seed, ks)
+
+
+def write_grouping(annual: DataFrame, output_location: str, k: int = clustering.DEFAULT_K,
+                   restarts: int = clustering.DEFAULT_RESTARTS, seed: int = clustering.DEFAULT_SEED,
+                   ks=(2, 3, 4, 5, 6)) -> DataFrame:
+    """Group the rows of an annual table; write assignments, profiles, scores and the rows left out."""
+    spark, out = annual.sparkSession, output_location.rstrip("/")
     grouping = Grouping(annual, k, restarts, seed, ks=tuple(sorted(set(ks) | {k})))
     fit = grouping.fit
     scores = clustering.sweep_scores(grouping.points, fit, ks)
@@ -128,6 +136,17 @@ def run_cluster_job(
     return locale_csv.read_locale_csv(spark, f"{out}/{ASSIGNMENTS}", grouping.assignments.schema)
 
 
+def run_state_cluster_job(state_annual: DataFrame, output_location: str) -> DataFrame:
+    """The grouping job over states instead of entities; returns the assignments."""
+    named = state_annual.select("uf_cod", "uf_nome")
+    rows = state_annual.select(
+        F.col("uf_cod").cast("bigint").alias("ent_cod"), F.coalesce("uf_nome", F.lit("?")).alias("ent_nome"), "uf_cod",
+        *clustering.PROFILE_MEASURES,
+    )
+    groups = write_grouping(rows, output_location)
+    return groups.join(named, "uf_cod").select("uf_cod", "uf_nome", "cluster", "cluster_nome", *clustering.PROFILE_MEASURES)
+
+
 # The same jobs as queries over a folder of landed tables.
 
 def monthly_fact_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,6 +159,16 @@ def cluster_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_cluster_job(spark, f"{facts}/{ANNUAL}_csv", run_folder(spark, "cluster_job"))
 
 
+def state_cluster_job(spark: SparkSession, folder: str) -> DataFrame:
+    data, out = LandedData(spark, folder), run_folder(spark, "state_cluster_job")
+    rollup.state_annual_indicators(data.annual, data.states).write.parquet(f"{out}/estados")
+    return run_state_cluster_job(spark.read.parquet(f"{out}/estados"), out)
+
+
+def profile_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.run_profile_history_job(LandedData(spark, folder), run_folder(spark, "profile_history_job"))
+
+
 LOCALE_OUTPUTS = [FACT, ANNUAL, NATIONAL, SUSPECTS]
 
 

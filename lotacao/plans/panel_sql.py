@@ -544,13 +544,12 @@ SELECT e.metrica, NULL::BIGINT AS ent_cod, NULL::VARCHAR AS ent_nome
 FROM expected e WHERE e.metrica NOT IN (SELECT metrica FROM found)
 UNION ALL
 SELECT f.metrica, n.ent_cod, n.ent_nome
-FROM found f, entities n
+FROM expected f, entities n
 WHERE f.metrica <> 'populacao'
   AND NOT EXISTS (SELECT 1 FROM present p
                   WHERE p.metrica = f.metrica AND p.ent_cod = n.ent_cod AND p.ent_nome = n.ent_nome)
 UNION ALL
 SELECT 'populacao', n.ent_cod, n.ent_nome
 FROM entities n
-WHERE 'populacao' IN (SELECT metrica FROM found)
-  AND NOT EXISTS (SELECT 1 FROM population_rows r WHERE r.ent_cod = n.ent_cod)
+WHERE NOT EXISTS (SELECT 1 FROM population_rows r WHERE r.ent_cod = n.ent_cod)
 """

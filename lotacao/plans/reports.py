@@ -151,6 +151,27 @@ def state_monthly_panel(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.state_monthly_panel(d.fact, d.states)
 
 
+def state_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return rollup.state_monthly_series(d.fact, d.states)
+
+
+def contradictory_months(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.contradictory_months(_data(spark, folder).fact)
+
+
+def control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_reports.control_totals(_data(spark, folder).lines)
+
+
+def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed years compared; the annual tables are written once, as both sides of the comparison read them."""
+    out = run_folder(spark, "year_over_year")
+    _data(spark, folder).fact.write.parquet(f"{out}/fato_mensal")
+    rollup.yearly_indicators(spark.read.parquet(f"{out}/fato_mensal")).write.parquet(f"{out}/indicadores_anuais")
+    return rollup.year_over_year(spark.read.parquet(f"{out}/indicadores_anuais"))
+
+
 # Closed-year rollups.
 
 def annual_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotacao.functions.numbers import cell_class, is_locale_number, locale_double
+from lotacao.functions.numbers import cell_class, is_locale_number, locale_decimal, locale_double
 from lotacao.functions.periods import (
     MONTH_LABEL,
     MONTH_LIKE_LABEL,
@@ -221,3 +221,22 @@ def period_calendar(routed: DataFrame) -> DataFrame:
         month_code(ano, mes).alias("competencia"),
         F.when(mes.isNotNull(), days_in_month(ano, mes)).cast("int").alias("dias_no_mes"),
     )
+
+
+def control_totals(lines: DataFrame) -> DataFrame:
+    """Files and months whose entity rows don't add up to the file's own Total line.
+
+    ``informado`` is null without a readable total; a dash is 0. Mean stays are left out, as means don't add up.
+    A file without any line after its header has nothing to check.
+    """
+    money = "decimal(28,2)"
+    total = F.coalesce(F.element_at("celulas", 1) == "Total", F.lit(False))
+    cells = line_cells(lines.filter(F.col("metrica") != "media_permanencia").withColumn("_total", total))
+    stated = F.when(F.col("celula") == "-", F.lit(0).cast(money)).otherwise(locale_decimal(F.col("celula"), 28))
+    summed = cells.groupBy("path", "metrica", "competencia").agg(
+        F.min(F.when(F.col("_total"), F.struct("linha", stated.alias("valor"))))["valor"].alias("informado"),
+        F.coalesce(F.sum(F.when(F.col("mantida"), locale_decimal(F.col("celula"), 28))), F.lit(0)).cast(money).alias("somado"),
+    )
+    return summed.filter(~F.col("informado").eqNullSafe(F.col("somado"))).withColumn(
+        "diferenca", (F.col("informado") - F.col("somado")).cast(money)
+    )
