@@ -26,6 +26,8 @@ ANCHOR_WORDS = 8
 RANGE_CELLS, MOST_CELLS = 1 << 22, 1 << 29
 #: Second multiplier, for hashes of 96 bits in the exact pass.
 OTHER_BASE = 0xC2B2AE3D27D4EB4F
+#: Bits that hold a word's place in its text; a text of at most 2 GB has fewer words.
+_PLACE = np.uint64((1 << 30) - 1)
 #: Windows that a task sorts at a time in the exact pass.
 SORTED_WINDOWS = 4_000_000
 
@@ -35,10 +37,15 @@ def _anchors(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     run = min(ANCHOR_WORDS, width)
     runs = sequence_hashes(hashes, run) * np.uint64(OTHER_BASE)
     runs ^= runs >> np.uint64(29)
-    span = np.lib.stride_tricks.sliding_window_view(runs, width - run + 1)
-    places = span.argmin(axis=1) + np.arange(len(span))
-    used, window_to_used = np.unique(places, return_inverse=True)
-    return runs[used], window_to_used
+    # A run's hash above its place: the least one of a window is its first run with the least hash.
+    least = runs & ~_PLACE | np.arange(len(runs), dtype=np.uint64)
+    span, reach = width - run + 1, 1
+    while reach < span:
+        step = min(reach, span - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    changes = np.append(True, least[1:] != least[:-1])
+    return runs[(least[changes] & _PLACE).astype(np.int64)], np.cumsum(changes) - 1
 
 
 def _cells(anchors: np.ndarray, cells: int) -> list[np.ndarray]:

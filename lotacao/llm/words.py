@@ -26,7 +26,7 @@ class WordNumbers(dict):
 
     def __init__(self, limit: int = 600_000):
         super().__init__()
-        self.limit, self.hashes, self._new = limit, np.empty(0, np.uint64), []
+        self.limit, self.hashes, self._room, self._new = limit, np.empty(0, np.uint64), np.empty(0, np.uint64), []
         self.restarts = 0
 
     def __missing__(self, word: bytes) -> int:
@@ -37,12 +37,15 @@ class WordNumbers(dict):
     def numbers(self, words: list[bytes]) -> np.ndarray:
         if len(self) > self.limit:
             self.clear()
-            self.hashes = np.empty(0, np.uint64)
+            self.hashes = self._room = np.empty(0, np.uint64)
             self.restarts += 1
         found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self._new:
-            self.hashes = np.concatenate([self.hashes, np.array(self._new, np.uint64)])
-            self._new = []
+            known = len(self.hashes)
+            if len(self) > len(self._room):  # grow by half, so that short texts don't copy all hashes each
+                self._room = np.concatenate([self.hashes, np.empty(len(self) * 3 // 2 - known, np.uint64)])
+            self._room[known : len(self)] = self._new
+            self.hashes, self._new = self._room[: len(self)], []
         return found
 
     def hashed(self, words: list[bytes]) -> np.ndarray:
