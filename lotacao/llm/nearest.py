@@ -193,7 +193,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, widt
                 own = batch.filter(pa.array(~asks))
                 held.append(_matrix(own.column("embedding")))
                 ids.append(own.column("id").to_numpy())
-            if not asks.any() or not held:
+            if not asks.any() or (graph is None and not held):
                 continue
             if graph is None:
                 held, ids = np.concatenate(held), np.concatenate(ids)

@@ -31,6 +31,19 @@ def test_neighbours_reach_recall_and_exact_scores(spark):
     assert hits >= 0.95 * len(found) and found.query_id.max() < 3000
 
 
+def test_queries_of_several_batches_are_all_answered(spark):
+    vectors = np.random.default_rng(6).normal(size=(600, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100")
+    try:
+        found = nearest_neighbours(table.withColumnRenamed("vec_id", "query_id"), table, k=3).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.query_id, r["rank"]) for r in found) == [(i, rank) for i in range(600) for rank in (1, 2, 3)]
+
+
 def test_language_model_base_is_exact_and_held_out_texts_gain(spark, monkeypatch):
     monkeypatch.setattr(language_model, "MOST_WORDS", 100)  # so that rare words are joined
     texts = sample_texts(count=300) * 2
