@@ -1,6 +1,7 @@
 """Corpus preparation: quality rules, near duplicates, repeated passages, personal data, packing.
 
-Each stage takes what its predecessor kept. The stages before packing return the columns of documents.
+Each stage takes what its predecessor kept. The stages before packing return the columns of documents. Those that
+look for copies tell rows apart by ``row_key``, which the first stage adds, as a doc_id may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -14,22 +15,27 @@ from lotacao.plans.workspace import run_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, each row with a unique ``row_key``."""
     references = quality.language_references(docs)
-    return docs.filter(quality.quality("text", "lang", references)["kept"])
+    kept = docs.filter(quality.quality("text", "lang", references)["kept"])
+    return kept.withColumn("row_key", F.monotonically_increasing_id())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate component."""
-    first = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each near-duplicate component: that with the smallest doc_id, and of equal ones the first."""
+    # Rows without a doc_id come last.
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    marked = simhash.near_duplicates(docs.select(order.alias("doc_id"), "text"))
+    first = marked.filter("doc_id.row_key = component_id.row_key").select("doc_id.row_key")
+    return docs.join(first, "row_key", "left_semi")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without their repeated passages; one that consists of repeats goes."""
-    cut = passages.without_repeats(docs)
+    keyed = docs.withColumnsRenamed({"doc_id": "named", "row_key": "doc_id"})
+    cut = passages.without_repeats(keyed).drop("doc_id").withColumnRenamed("named", "doc_id")
     left = cut.filter((F.col("n_removed") == 0) | (F.col("kept_text") != ""))
-    return with_text(left, docs, F.col("kept_text"))
+    return with_text(left, docs.drop("row_key"), F.col("kept_text"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
