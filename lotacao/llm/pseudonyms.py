@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 MAIL = r"(?<![\w.%+-])[\w%+-]++(?:\.[\w%+-]++)*+@[\w-]++(?:\.[\w-]++)*\.[A-Za-z]{2,}"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+#: Card numbers as an unbroken run or in the usual groups. Three digits after four groups of four end a longer number
+#: or are a security code, which the check digit tells.
+CARD = (
+    r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?![ -]?\d))?|\d{4}[ -]\d{6}[ -]\d{4,5}"
+    r"|\d{8}[ -]\d{8}|\d{6}[ -]\d{13})(?![\w-])"
+)
 DATE = r"(?<![\w/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
 PERSONAL = "|".join((MAIL, ADDRESS, DATE, CARD, PHONE))
 
@@ -78,7 +83,16 @@ def _digits(text: Column) -> Column:
 
 
 def card_alike(text: Column, key: str) -> Column:
-    """Another valid card number with the same separators and first digit; an invalid one stays."""
+    """Another valid card number with the same separators and first digit; an invalid one stays.
+
+    Three digits that follow a valid number of four groups of four stay too.
+    """
+    short = F.substring(text, 1, 19)
+    coded = text.rlike(r"^\d{4}(?:[ -]\d{4}){3}[ -]\d{3}$") & (_luhn_sum(_digits(short)) % 10 == 0)
+    return F.when(coded, F.concat(_valid_alike(short, key), F.substring(text, 20, 4))).otherwise(_valid_alike(text, key))
+
+
+def _valid_alike(text: Column, key: str) -> Column:
     digits = _digits(text)
     body = F.slice(digits, 2, F.size(digits) - 2)
     new = F.concat(F.slice(digits, 1, 1), permuted(body, F.transform(body, lambda _: F.lit(10)), key).cast("array<int>"))
