@@ -14,7 +14,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAIL = r"(?<![\w.%+-])[\w%+-]++(?:\.[\w%+-]++)*+@[\w-]++(?:\.[\w-]++)*\.[A-Za-z]{2,}"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?![\w-])"
+#: Telephone numbers as written in America, France, Spain and Germany, then any other with a country code.
+_PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}",
+    r"(?:(?:\+|00)33[ .-]?(?:\(0\) ?)?|0)[1-9](?<gap>[ .-]?)\d\d(?:\k<gap>\d\d){3}",
+    r"(?:\+|00)34[ .-]?[6-9]\d\d(?:[ .-]?\d{3}){2}",
+    r"(?:(?:\+|00)34[ .-]?)?[6-9]\d\d(?:[ -]\d{3}[ -]\d{3}|(?:[ .-]\d\d){3})",
+    r"(?:(?:\+|00)49[ ./-]?(?:\(0\) ?)?\(?|\(?0)[1-9]\d{1,4}(?:\)[ /-]?| ?[/-] ?| )(?:\d{5,9}|\d{2,4}(?:[ -]\d{2,4}){1,3}|\d{3,4})",
+    r"0[1-9]\d{8,10}",
+    r"(?:\+|00)[1-9]\d{6,14}",
+    r"\+[1-9]\d{0,2}(?:[ ./-]?\(\d{1,4}\))?(?:[ ./-]?\d{2,}|[ ./-]\d){2,6}",
+)
+PHONE = r"(?<![\w+])(?:" + "|".join(form + r"(?![\w-])" for form in _PHONES) + ")"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 #: Card numbers as an unbroken run or in the usual groups. Three digits after four groups of four end a longer number
 #: or are a security code, which the check digit tells.
@@ -110,16 +121,25 @@ def address_alike(text: Column, key: str) -> Column:
 
 
 def date_alike(text: Column, key: str) -> Column:
-    """Another date in the same notation; one that the calendar lacks or outside the permuted days stays."""
+    """Another date in the same notation; one that the calendar lacks or outside the permuted days stays.
+
+    A slashed date is day/month, or month/day where day/month is not valid. The latter gets another date that is
+    only valid so, which keeps the two apart.
+    """
     high, low = DAY_RADICES
+    date_of = lambda parts: F.date_add(F.lit(FIRST_DAY).cast("date"), (_at(parts, F.lit(0)) * low + _at(parts, F.lit(1))).cast("int"))
+    moved = lambda parts: permuted(parts, F.array(F.lit(high), F.lit(low)), key)
 
     def permuted_as(notation: str) -> Column:
         day = F.datediff(F.try_to_date(text, notation), F.lit(FIRST_DAY).cast("date"))
-        new = permuted(F.array(F.floor(day / low), day % low), F.array(F.lit(high), F.lit(low)), key)
-        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (_at(new, F.lit(0)) * low + _at(new, F.lit(1))).cast("int"))
-        return F.when(day.between(0, high * low - 1), F.date_format(moved, notation)).otherwise(text)
-
-    return F.when(text.contains("-"), permuted_as("yyyy-MM-dd")).when(text.contains("/"), permuted_as("dd/MM/yyyy")).otherwise(permuted_as("dd.MM.yyyy"))
+        new = moved(F.array(F.floor(day / low), day % low))
+        if notation == "MM/dd/yyyy":
+            # Going on from a day past the 12th leads to another such day, and no two lead to the same.
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(60)), new, lambda parts, _: F.when(F.dayofmonth(date_of(parts)) > 12, parts).otherwise(moved(parts)))
+        return F.when(day.between(0, high * low - 1), F.date_format(date_of(new), notation)).otherwise(text)
+
+    slashed = F.when(F.try_to_date(text, "dd/MM/yyyy").isNotNull(), permuted_as("dd/MM/yyyy")).otherwise(permuted_as("MM/dd/yyyy"))
+    return F.when(text.contains("-"), permuted_as("yyyy-MM-dd")).when(text.contains("/"), slashed).otherwise(permuted_as("dd.MM.yyyy"))
 
 
 def pseudonym(found: Column, key: str) -> Column:
