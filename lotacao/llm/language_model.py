@@ -4,17 +4,21 @@ Bigram counts are quantised to powers of two; a bigram of level q is entered in
 level up to q, and read by probing level after level until one is missing. Its share of its first word's
 count is mixed with the word's own add-one probability. The weight of the mixture depends on how
 frequent the first word is, and is chosen on documents that the filter has not seen.
+
+The filter grows with the training texts. It is read in parts of bounded size, one pass over the texts each: a
+bigram is looked up in one part only, so the passes' sums add up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotacao.llm.words import BASE, WordNumbers, slices
@@ -24,14 +28,33 @@ from lotacao.plans.workspace import run_folder
 END = b"\n"
 #: Words whose counts are broadcast; the rest is joined.
 MOST_WORDS = 1 << 21
-#: Bits of the filter for each training token, and most bits in all. Beyond, only bigrams with at least m
-#: occurrences are entered, of which there are at most (tokens / m).
-TOKEN_BITS, MOST_BITS = 4, 1 << 30
+#: Bits of the filter for each training token, and most bits of a part, which a task holds.
+TOKEN_BITS, PART_BITS = 4, 1 << 30
 PROBES = 4
 SEGMENT_TOKENS = 4_000_000
 WEIGHTS = np.array([0, 0.02, 0.05, 0.1, 0.2, 0.3, 0.45, 0.6, 0.75, 0.9])
 
 
+@dataclass(frozen=True)
+class BigramFilter:
+    """Segments of packed bits, stored as rows (segment, bits) in a folder."""
+
+    folder: str
+    segments: int
+    #: Bits of a segment.
+    bits: int
+
+    def parts(self, spark: SparkSession) -> Iterator[tuple[int, np.ndarray]]:
+        """The first segment of each part, and one row of packed bits per segment."""
+        size = max(1, PART_BITS // self.bits)
+        rows = spark.read.schema("segment int, bits binary").parquet(self.folder)
+        for first in range(0, self.segments, size):
+            table = np.zeros((min(size, self.segments - first), self.bits // 8), np.uint8)
+            for row in rows.filter(F.col("segment").between(first, first + len(table) - 1)).collect():
+                table[row["segment"] - first] = np.frombuffer(row["bits"], np.uint8)
+            yield first, table
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     tokens: int
@@ -40,8 +63,7 @@ class LanguageModel:
     hashes: np.ndarray
     counts: np.ndarray
     least_count: int
-    #: One row of packed bits per segment.
-    filter: np.ndarray
+    filter: BigramFilter
     #: Share of the bigram estimate, by the logarithm of the first word's count.
     weights: np.ndarray
 
@@ -94,11 +116,10 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def bigram_filter(texts: DataFrame, tokens: int) -> np.ndarray:
-    """The log-frequency Bloom filter of all bigrams, built in segments and gathered; its size is bounded."""
+def bigram_filter(texts: DataFrame, tokens: int) -> BigramFilter:
+    """The log-frequency Bloom filter of all bigrams, built in segments and kept in the shared folder."""
     segments = tokens // SEGMENT_TOKENS + 1
-    bits = max(1 << 10, min(MOST_BITS, TOKEN_BITS * tokens) // segments // 8 * 8)
-    least = -(-TOKEN_BITS * tokens // MOST_BITS)
+    bits = max(1 << 10, TOKEN_BITS * tokens // segments // 8 * 8)
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, waiting, held = WordNumbers(300_000), [], 0
@@ -131,7 +152,7 @@ def bigram_filter(texts: DataFrame, tokens: int) -> np.ndarray:
             found, inverse = np.unique(pairs, return_inverse=True)
             counts = np.bincount(inverse, counts)
             row, level = np.zeros(bits, np.uint8), 0
-            while (more := counts >= max(least, 1 << level)).any():
+            while (more := counts >= 1 << level).any():
                 for places in _places(found[more], level, bits):
                     row[places] = 1
                 level += 1
@@ -149,21 +170,21 @@ def bigram_filter(texts: DataFrame, tokens: int) -> np.ndarray:
 
     parts = texts.mapInArrow(paired, "segment int, pairs binary, counts binary")
     rows = parts.repartition(min(segments, 1000), "segment").sortWithinPartitions("segment").mapInArrow(entered, "segment int, bits binary")
-    table = np.zeros((segments, bits // 8), np.uint8)
-    for row in rows.collect():
-        table[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return table
+    folder = run_folder(texts.sparkSession, "bigrams")
+    rows.write.parquet(folder)
+    return BigramFilter(folder, segments, bits)
 
 
 class _Reader:
-    """Looks words and pairs up in a model, inside a task."""
+    """Looks words and pairs up in a model and one part of its filter, inside a task."""
 
-    def __init__(self, model: LanguageModel):
-        self.model, self.words, self.restarts = model, WordNumbers(300_000), 0
+    def __init__(self, model: LanguageModel, first: int, part: np.ndarray):
+        self.model, self.first, self.part = model, first, part
+        self.words, self.restarts = WordNumbers(300_000), 0
         self.known = np.zeros(0, np.int64)
 
-    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash and count of each word (-1: under the least count), and its bigram's estimated count."""
+    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hash and count of each word (-1: under the least count), its bigram's estimated count, and whether this part has it."""
         model, numbers = self.model, self.words.numbers(words)
         if self.words.restarts > self.restarts:
             self.known, self.restarts = np.zeros(0, np.int64), self.words.restarts
@@ -174,10 +195,11 @@ class _Reader:
             self.known = np.append(self.known, counts)
         hashes = self.words.hashes[numbers]
         pairs, estimate = _pairs(hashes), np.zeros(len(words))
-        segments, bits = model.filter.shape[0], model.filter.shape[1] * 8
-        flat, left, level = model.filter.reshape(-1), np.arange(len(words)), 0
+        segment = (pairs % np.uint64(model.filter.segments)).astype(np.int64) - self.first
+        here = (segment >= 0) & (segment < len(self.part))
+        bits, flat, left, level = model.filter.bits, self.part.reshape(-1), np.flatnonzero(here), 0
         while len(left):
-            base = (pairs[left] % np.uint64(segments)).astype(np.int64) * bits
+            base = segment[left] * bits
             present = np.ones(len(left), bool)
             for places in _places(pairs[left], level, bits):
                 places += base
@@ -185,25 +207,42 @@ class _Reader:
             left = left[present]
             estimate[left] = 1 << level
             level += 1
-        return hashes, self.known[numbers], estimate
+        return hashes, self.known[numbers], estimate, here
 
-    def mixture(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Hash and count of each word, its share of its predecessor's count, and the weight class of that count."""
-        hashes, counts, estimate = self.read(words)
+    def mixture(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hash and count of each word, its share of its predecessor's count, the weight class of that count, and whether this part has its bigram."""
+        hashes, counts, estimate, here = self.read(words)
         before = np.roll(counts, 1)
         before = np.where(before < 0, max(self.model.least_count - 1, 1), before)
-        return hashes, counts, np.minimum(estimate / np.maximum(before, 1), 1), np.log2(np.maximum(before, 1)).astype(np.int64)
+        return hashes, counts, np.minimum(estimate / np.maximum(before, 1), 1), np.log2(np.maximum(before, 1)).astype(np.int64), here
+
 
+def _shared_parts(spark: SparkSession, model: LanguageModel) -> Iterator[Broadcast]:
+    """The model with the first segment and the bits of one part of its filter after the other, for tasks."""
+    for first, part in model.filter.parts(spark):
+        shared = spark.sparkContext.broadcast((model, first, part))
+        yield shared
+        shared.unpersist()
 
-def _best_weights(texts: DataFrame, model: Broadcast) -> np.ndarray:
+
+def _best_weights(texts: DataFrame, model: LanguageModel) -> np.ndarray:
     """For each weight class the weight that gives the texts the highest probability."""
+    total = np.zeros((64, len(WEIGHTS)))
+    for shared in _shared_parts(texts.sparkSession, model):
+        total += _weight_scores(texts, shared)
+    return WEIGHTS[total.argmax(axis=1)]
+
+
+def _weight_scores(texts: DataFrame, shared: Broadcast) -> np.ndarray:
+    """Logarithm of the probability that each weight gives to the words whose bigrams the part has, by weight class."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, sums = _Reader(model.value), np.zeros((64, len(WEIGHTS)))
+        reader, sums = _Reader(*shared.value), np.zeros((64, len(WEIGHTS)))
         for batch in batches:
             for _, part in slices(batch.column(0), 1_500_000):
-                _, counts, share, kind = reader.mixture(_flat(part)[0])
-                own = (np.maximum(counts, 0) + 1) / (model.value.tokens + model.value.distinct + 1)
+                *found, here = reader.mixture(_flat(part)[0])
+                _, counts, share, kind = (c[here] for c in found)
+                own = (np.maximum(counts, 0) + 1) / (reader.model.tokens + reader.model.distinct + 1)
                 for k, weight in enumerate(WEIGHTS):
                     sums[:, k] += np.bincount(kind, np.log10(weight * share + (1 - weight) * own), 64)
         kinds, weights = np.indices(sums.shape)
@@ -212,14 +251,14 @@ def _best_weights(texts: DataFrame, model: Broadcast) -> np.ndarray:
     total = np.zeros((64, len(WEIGHTS)))
     for row in texts.mapInArrow(scored, "kind long, weight long, score double").groupBy("kind", "weight").agg(F.sum("score").alias("score")).collect():
         total[row["kind"], row["weight"]] = row["score"]
-    return WEIGHTS[total.argmax(axis=1)]
+    return total
 
 
 def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """A model of the texts of ``docs`` (doc_id, text), and the counts of all its words.
 
-    Word counts cover all documents. One document in eight, by its doc_id's hash, chooses the weights and
-    is left out of the filter. Counts are kept in the shared folder of ``spark.checkpoint.dir``.
+    One document in eight, by its doc_id's hash, chooses the weights and
+    is left out of the filter. Counts and the filter are kept in the shared folder of ``spark.checkpoint.dir``.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("binary").alias("text"))
@@ -237,10 +276,8 @@ def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     order = np.argsort(hashes)
     bigrams = bigram_filter(docs.filter(~chooses).select(F.col("text").cast("binary")), tokens)
     model = LanguageModel(tokens, distinct, hashes[order], frequent.column("n").to_numpy()[order], 1 << level, bigrams, np.zeros(64))
-    shared = spark.sparkContext.broadcast(model)
-    weights = _best_weights(docs.filter(chooses).select(F.col("text").cast("binary")), shared)
-    shared.unpersist()
-    return LanguageModel(**(vars(model) | {"weights": weights})), counts
+    weights = _best_weights(docs.filter(chooses).select(F.col("text").cast("binary")), model)
+    return replace(model, weights=weights), counts
 
 
 def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
@@ -252,31 +289,35 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame
     """
     spark, places = docs.sparkSession, model.tokens + model.distinct + 1
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shared = spark.sparkContext.broadcast(model)
     rest = pa.struct([("hash", pa.int64()), ("share", pa.float64()), ("own", pa.float64())])
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _Reader(shared.value)
+    def scored(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = _Reader(*shared.value)
         for batch in batches:
             for at, part in slices(batch.column(1), 1_500_000):
                 words, sizes = _flat(part)
-                hashes, counts, share, level = reader.mixture(words)
-                weight = shared.value.weights[level]
-                share, left, read = weight * share, 1 - weight, counts >= 0
+                hashes, counts, share, level, here = reader.mixture(words)
+                weight = reader.model.weights[level]
+                share, left, read, unread = weight * share, 1 - weight, here & (counts >= 0), here & (counts < 0)
                 own = (np.maximum(counts, 0) + 1) / places
                 starts = np.cumsum(sizes) - sizes
-                sums = [np.add.reduceat(np.where(read, x, 0), starts) for x in (read.astype(np.int64), np.log10(own), np.log10(share + left * own))]
-                ends = np.append(0, np.cumsum(np.add.reduceat((~read).astype(np.int64), starts))).astype(np.int32)
-                unread = pa.StructArray.from_arrays([pa.array(hashes[~read].view(np.int64)), pa.array(share[~read]), pa.array(left[~read])], fields=list(rest))
-                yield pa.record_batch([batch.column(0).slice(at, len(part)), pa.array(sizes), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(ends), unread)],
+                n_tokens, n_known = (np.add.reduceat(x.astype(np.int64), starts) for x in (here, read))
+                sums = [np.add.reduceat(np.where(read, x, 0), starts) for x in (np.log10(own), np.log10(share + left * own))]
+                ends = np.append(0, np.cumsum(np.add.reduceat(unread.astype(np.int64), starts))).astype(np.int32)
+                later = pa.StructArray.from_arrays([pa.array(hashes[unread].view(np.int64)), pa.array(share[unread]), pa.array(left[unread])], fields=list(rest))
+                yield pa.record_batch([batch.column(0).slice(at, len(part)), *map(pa.array, (n_tokens, n_known, *sums)), pa.ListArray.from_arrays(pa.array(ends), later)],
                                       names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"])
 
-    folder = run_folder(spark, "scores")
+    folder, passes = run_folder(spark, "scores"), 0
     schema = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rest array<struct<hash long, share double, own double>>"
-    docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(scored, schema).write.parquet(folder)
+    for shared in _shared_parts(spark, model):
+        docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(partial(scored, shared), schema).write.mode("append").parquet(folder)
+        passes += 1
     found = spark.read.schema(schema).parquet(folder)
     rare = found.select("doc_id", F.inline("rest")).join(counts.filter(F.col("n") < model.least_count), "hash", "left")
     own = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(places))
     summed = rare.groupBy("doc_id").agg(F.count("n").alias("more_known"), F.sum(F.log10(own)).alias("more_base"), F.sum(F.log10(F.col("share") + F.col("own") * own)).alias("more"))
+    if passes > 1:
+        found = found.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     plus = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
     return found.join(summed, "doc_id", "left").select("doc_id", "n_tokens", plus("n_known", "more_known"), plus("base_score", "more_base"), plus("score", "more"))
