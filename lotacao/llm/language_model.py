@@ -3,7 +3,7 @@
 Bigram counts are quantised to powers of two; a bigram of level q is entered in the filter once for each
 level up to q, and read by probing level after level until one is missing. Its share of its first word's
 count is mixed with the word's own add-one probability. The weight of the mixture depends on how
-frequent the first word is, and is chosen on documents that the filter has not seen.
+frequent the first word is, and is chosen on documents that the filter has not seen; the final filter has all.
 
 The filter grows with the training texts. It is read in parts of bounded size, one pass over the texts each: a
 bigram is looked up in one part only, so the passes' sums add up.
@@ -257,8 +257,8 @@ def _weight_scores(texts: DataFrame, shared: Broadcast) -> np.ndarray:
 def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """A model of the texts of ``docs`` (doc_id, text), and the counts of all its words.
 
-    One document in eight, by its doc_id's hash, chooses the weights and
-    is left out of the filter. Counts and the filter are kept in the shared folder of ``spark.checkpoint.dir``.
+    One document in eight, by its doc_id's hash, chooses the weights with a filter of the others; the model's
+    filter has all. Counts and filters are kept in the shared folder of ``spark.checkpoint.dir``.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("binary").alias("text"))
@@ -277,7 +277,7 @@ def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     bigrams = bigram_filter(docs.filter(~chooses).select(F.col("text").cast("binary")), tokens)
     model = LanguageModel(tokens, distinct, hashes[order], frequent.column("n").to_numpy()[order], 1 << level, bigrams, np.zeros(64))
     weights = _best_weights(docs.filter(chooses).select(F.col("text").cast("binary")), model)
-    return replace(model, weights=weights), counts
+    return replace(model, filter=bigram_filter(texts, tokens), weights=weights), counts
 
 
 def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:

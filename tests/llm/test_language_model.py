@@ -15,3 +15,15 @@ def test_filter_in_parts_scores_as_in_one(spark, monkeypatch):
     assert len(list(model.filter.parts(spark))) > 2
     parts = scores()
     assert (parts[["n_tokens", "n_known"]] == whole[["n_tokens", "n_known"]]).all(axis=None) and np.allclose(parts, whole)
+
+
+def test_filter_has_the_bigrams_of_every_training_document(spark):
+    # Each document has word pairs of its own.
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(64)]
+    docs = documents(spark, texts)
+    assert 0 < docs.filter("pmod(xxhash64(doc_id), 8) = 0").count() < 64
+    model, _ = language_model.train(docs)
+    (first, part), = model.filter.parts(spark)
+    reader = language_model._Reader(model, first, part)
+    for text in texts:
+        assert (reader.read([*text.encode().split(), language_model.END])[2] >= 1).all()
