@@ -1,6 +1,6 @@
 """Quality rules: counting rules, then the distance of a text's character and word histograms from its language.
 
-References are the histograms of all documents of a language: shares of character classes, and of
+References are the histograms of all distinct texts of a language: shares of character classes, and of
 its most frequent words. A document whose own histogram lies too far from its language, by
 Jensen-Shannon distance, is rejected, unless it is too short for its histogram to mean much.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotacao.llm.words import BASE, slices
+from lotacao.plans.workspace import run_folder
 
 #: Characters that count as symbols.
 SYMBOLS = b"#*$%&|<>"
@@ -77,6 +78,20 @@ def _byte_counts(text: bytes) -> np.ndarray:
     return np.bincount(np.frombuffer(text, np.uint8), minlength=256)
 
 
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """``texts`` (lang, text) with each text once per language.
+
+    Only texts whose hash occurs twice or more are grouped, so the others need not be moved. Those hashes are
+    kept in the shared folder of ``spark.checkpoint.dir``.
+    """
+    spark, marked = texts.sparkSession, texts.withColumn("hash", F.xxhash64("lang", "text"))
+    folder = run_folder(spark, "repeated_texts")
+    marked.groupBy("hash").count().filter("count > 1").select("hash").write.parquet(folder)
+    repeated = spark.read.schema("hash long").parquet(folder)
+    single = marked.join(repeated, "hash", "left_anti").select("lang", "text")
+    return single.union(marked.join(repeated, "hash", "left_semi").select("lang", "text").distinct())
+
+
 def language_references(docs: DataFrame, common: int = 100) -> dict[str | None, tuple[np.ndarray, dict[bytes, int], np.ndarray]]:
     """Per language: class histogram, the ``common`` most frequent words with their places, and their counts.
 
@@ -110,7 +125,7 @@ def language_references(docs: DataFrame, common: int = 100) -> dict[str | None,
         if words:
             yield rows()
 
-    texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("binary"))
+    texts = distinct_texts(docs.select(F.col("lang").cast("string"), F.col("text").cast("binary")))
     counts = texts.mapInArrow(counted, "lang string, word binary, class int, n long").groupBy("lang", "word", "class").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang", "class").orderBy(F.desc("n"), "word")
     total = F.max(F.when(F.col("class") == 7, F.col("n"))).over(Window.partitionBy("lang"))
