@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from lotacao.llm.words import BASE, slices
 from lotacao.plans.workspace import run_folder
 
+#: Words that a language's histograms need: with fewer, its most frequent words are a matter of chance.
+LEAST_REFERENCE_WORDS = 2_000
 #: Characters that count as symbols.
 SYMBOLS = b"#*$%&|<>"
 _WHITE = b" \t\n\x0b\x0c\r"
@@ -95,8 +97,7 @@ def distinct_texts(texts: DataFrame) -> DataFrame:
 def language_references(docs: DataFrame, common: int = 100) -> dict[str | None, tuple[np.ndarray, dict[bytes, int], np.ndarray]]:
     """Per language: class histogram, the ``common`` most frequent words with their places, and their counts.
 
-    The last count is that of all other words. Languages with under a thousandth of all words have
-    no reference, so at most a thousand reach the driver.
+    The last count is that of all other words. Languages with under ``LEAST_REFERENCE_WORDS`` words have no reference.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,19 +134,18 @@ def language_references(docs: DataFrame, common: int = 100) -> dict[str | None,
         counts.withColumn("place", F.row_number().over(order))
         .filter(F.col("place") <= common)
         .withColumn("total", total)
-        .orderBy(F.desc("total"), "lang", "class", "place")
-        .limit(1000 * (common + 8))
+        .filter(F.col("total") >= LEAST_REFERENCE_WORDS)
         .collect()
     )
-    totals = {r["lang"]: r["n"] for r in top if r["class"] == 7}
+    by_lang = defaultdict(list)
+    for row in top:
+        by_lang[row["lang"]].append(row)
     references = {}
-    for lang, total in totals.items():
-        if 1000 * total >= sum(totals.values()):
-            own = [r for r in top if r["lang"] == lang]
-            frequent = sorted((r["place"], bytes(r["word"]), r["n"]) for r in own if r["class"] == -1)
-            shares = np.array([n for _, _, n in frequent])
-            classes = np.array([n for _, n in sorted((r["class"], r["n"]) for r in own if 0 <= r["class"] < 7)])
-            references[lang] = classes, {w: k for k, (_, w, _) in enumerate(frequent)}, np.append(shares, total - shares.sum())
+    for lang, own in by_lang.items():
+        frequent = sorted((r["place"], bytes(r["word"]), r["n"]) for r in own if r["class"] == -1)
+        shares = np.array([n for _, _, n in frequent])
+        classes = np.array([n for _, n in sorted((r["class"], r["n"]) for r in own if 0 <= r["class"] < 7)])
+        references[lang] = classes, {w: k for k, (_, w, _) in enumerate(frequent)}, np.append(shares, own[0]["total"] - shares.sum())
     return references
 
 
@@ -173,8 +173,8 @@ def _duplicate_lines(text: bytes) -> int:
 def quality(text: str | Column, lang: str | Column, references: dict, limits: Limits = Limits()) -> Column:
     """A struct of the counts, base_failed, both distances and the verdict ``kept`` of each text.
 
-    A null text counts as empty and fails. A language without a reference is compared with the nearest
-    of all references. An empty ``references`` leaves the counting rules alone.
+    A null text counts as empty and fails. In a language without a reference the counting rules decide alone,
+    and the distances are 0.
     """
 
     @F.arrow_udf(f"{_COUNTS}, base_failed boolean, class_distance double, word_distance double, kept boolean")
@@ -186,14 +186,15 @@ def quality(text: str | Column, lang: str | Column, references: dict, limits: Li
                 words, counts = text.split(), _byte_counts(text)
                 n, repeated = len(words), _repeated_words(words)
                 failed = n < limits.least_words or 100 * repeated > limits.most_repeated_percent * n
-                near = [references[own]] if own in references else list(references.values())
+                reference = references.get(own)
                 classes = CLASSES @ counts
                 frequent = Counter(text.lower().split())
-                by_class = min((js_distance(classes, c) for c, _, _ in near), default=0.0)
-                by_word = 1.0 if near else 0.0
-                for _, places, shares in near:
+                by_class = by_word = 0.0
+                if reference:
+                    shares_of_classes, places, shares = reference
                     seen = np.array([frequent[w] for w in places])
-                    by_word = min(by_word, js_distance(np.append(seen, n - seen.sum()), shares))
+                    by_class = js_distance(classes, shares_of_classes)
+                    by_word = js_distance(np.append(seen, n - seen.sum()), shares)
                 root = max(n, 1) ** 0.5
                 far = n >= limits.least_words_to_compare and (
                     by_class > limits.class_distance + limits.class_allowance / root

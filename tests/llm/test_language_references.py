@@ -20,3 +20,11 @@ def test_copies_count_once_in_a_reference(spark):
     rows = [("xa", t) for t in prose(1, "abdeilnorst", 60)]
     copy = " ".join(f"{k % 97}copied{k}" for k in range(150))
     assert sum(kept(spark, rows + [("xa", copy)] * 3000)[:60]) >= 58
+
+
+def test_small_languages_are_not_measured_by_large_ones(spark):
+    large = [("xa", t) for t in prose(1, "abdeilnorst", 6000)]
+    some, few = [("xb", t) for t in prose(2, "cfghjkmpquvw", 20)], [("xc", t) for t in prose(3, "xyzåäö", 2)]
+    junk = ("xb", " ".join(f"#{k}|" for k in range(150)))
+    found = kept(spark, [*some, *few, junk, *large])
+    assert all(found[:22]) and not found[22]
