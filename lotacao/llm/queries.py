@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotacao.llm import language_model, nearest, packing, passages, pieces, pseudonyms, quality, sharding, simhash, token_counts
+from lotacao.llm import language_model, lattice, nearest, packing, passages, pieces, pseudonyms, quality, sharding, simhash, token_counts, vector_codes
 
 
 def tokenizer(name: str) -> str:
@@ -89,3 +89,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     judged = docs.select("doc_id", quality.quality("text", "lang", quality.language_references(docs)).alias("quality"))
     return judged.select("doc_id", "quality.*")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for each embedding, with its error and that of its label."""
+    codes = vector_codes.vector_codes(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate component of each embedding among those of its label."""
+    return lattice.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
