@@ -71,19 +71,16 @@ MART_RENAMES = [
 MART_VIEW = "vw_indicadores_uf"
 
 
-def mart_view(annual: DataFrame, assignments: DataFrame, states: DataFrame, view: str | None = MART_VIEW) -> DataFrame:
+def mart_view(annual: DataFrame, assignments: DataFrame, states: DataFrame) -> DataFrame:
     """Closed-year indicators per entity under readable names, with state, region and group.
 
-    When ``view`` is given the result is registered under that name for SQL users.
+    SQL users find them as the published view ``MART_VIEW``.
     """
     names = assignments.select(*ENTITY, "cluster_nome")
     joined = annual.join(names, ENTITY, "left").join(
         F.broadcast(states.select("uf_cod", "uf_sigla", "regiao")), "uf_cod", "left"
     )
-    out = joined.select(*ENTITY, "uf_sigla", "regiao", "cluster_nome", *[F.col(a).alias(b) for a, b in MART_RENAMES])
-    if view:
-        out.createOrReplaceTempView(view)
-    return out
+    return joined.select(*ENTITY, "uf_sigla", "regiao", "cluster_nome", *[F.col(a).alias(b) for a, b in MART_RENAMES])
 
 
 def measure_columns() -> dict:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotacao.operators import clustering
 from lotacao.plans.workspace import shared_root
@@ -48,6 +49,9 @@ class Grouping:
 
     @cached_property
     def labelled(self) -> DataFrame:
+        """Points with their group; with fewer points than groups all stay unclustered."""
+        if self.points.count() < self.k:
+            return self.points.limit(0).withColumn("cluster", F.lit(0))
         return clustering.assign(self.points, self.fit.centres[self.k]).cache()
 
     @cached_property
@@ -65,3 +69,9 @@ class Grouping:
     @cached_property
     def assignments(self) -> DataFrame:
         return clustering.cluster_assignments(self.labels, self.annual, self.k).cache()
+
+    def release(self) -> None:
+        """Free the cached tables once every output is written."""
+        for name in ("annual", "standardized", "labelled", "assignments"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).unpersist()

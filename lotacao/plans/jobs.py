@@ -8,14 +8,17 @@ also cuts the lineage.
 
 from __future__ import annotations
 
+import functools
 import logging
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotacao.operators import align, clustering, panel, quality, rollup
 from lotacao.operators.indicators import FACT_COLUMNS
-from lotacao.operators.mart import mart_view
+from lotacao.operators.mart import MART_VIEW, mart_view
 from lotacao.plans import profiles
 from lotacao.plans.grouping import Grouping
 from lotacao.plans.landed import LandedData
@@ -190,25 +193,58 @@ def scan_locale_csv(spark: SparkSession, folder: str) -> DataFrame:
     return locale_csv.read_locale_csv(spark, f"{out}/{ANNUAL}", ANNUAL_SCHEMA)
 
 
-def publish(data: LandedData, root: str, grouping: Grouping | None = None) -> DataFrame:
-    """Publish the fact (by year), the annual table and the assignments; register the mart view."""
-    spark = data.spark
-    fact = data.fact
-    fact.write.mode("overwrite").partitionBy("ano").parquet(f"{root}/_stage/{FACT}")
-    fact = spark.read.parquet(f"{root}/_stage/{FACT}").select(*FACT_COLUMNS)
-    annual = rollup.annual_indicators(fact, data.year)
+PUBLISHED = [FACT, ANNUAL, ASSIGNMENTS]
+
+
+def publish(data: LandedData, root: str, grouping: Grouping | None = None) -> int:
+    """Publish the fact (by year), the annual table, the assignments and the mart together; returns the edition.
+
+    ``root`` takes the staged fact and, on the first publication, the catalogue tables.
+    """
+    spark, stage = data.spark, f"{root}/_preparo-{uuid.uuid4().hex[:12]}"
+    data.fact.write.parquet(f"{stage}/{FACT}")
+    fact = spark.read.parquet(f"{stage}/{FACT}")
+    rollup.annual_indicators(fact, data.year).write.parquet(f"{stage}/{ANNUAL}")
+    annual = spark.read.parquet(f"{stage}/{ANNUAL}")
     grouping = grouping or Grouping(annual)
-    counts = [
-        (FACT, catalog.publish_table(fact, FACT, root, ["ano"])),
-        (ANNUAL, catalog.publish_table(annual, ANNUAL, root)),
-        (ASSIGNMENTS, catalog.publish_table(grouping.assignments, ASSIGNMENTS, root)),
-    ]
-    mart_view(spark.table(ANNUAL), spark.table(ASSIGNMENTS), data.states)
-    return spark.createDataFrame(counts, "tabela string, linhas bigint")
+    mart_rows = mart_view(annual, grouping.assignments, data.states)
+    edition = catalog.publish_edition(
+        {FACT: fact, ANNUAL: annual, ASSIGNMENTS: grouping.assignments, MART_VIEW: mart_rows}, root, {FACT: ["ano"]})
+    grouping.release()
+    return edition
 
 
 def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return publish(LandedData(spark, folder), run_folder(spark, "publish_tables"))
+    """Publish the tables; one row per table with its row count as read back."""
+    edition = publish(LandedData(spark, folder), run_folder(spark, "publish_tables"))
+    counts = [(name, catalog.read_edition(spark, name, edition).count()) for name in PUBLISHED]
+    return spark.createDataFrame(counts, "tabela string, linhas bigint")
+
+
+#: Published object and its column of admissions.
+EDITION_SUMS = {FACT: "aih_aprovadas", ANNUAL: "aih_aprovadas", MART_VIEW: "internacoes_aprovadas"}
+
+
+def run_publish_editions_job(data: LandedData, root: str, cutoffs: Sequence[str]) -> DataFrame:
+    """Publish an edition of the files landed up to each cutoff and one of all files; size and sum of each as read back.
+
+    ``edicao`` counts this run's editions from 1; ``atual`` marks the one that readers get who name none.
+    """
+    spark = data.spark
+    editions = [publish(data.landed_up_to(cutoff), root) for cutoff in cutoffs] + [publish(data, root)]
+    parts = []
+    for number, edition in enumerate(editions, 1):
+        current = catalog.is_current(spark, edition)
+        for name, admissions in EDITION_SUMS.items():
+            parts.append(catalog.read_edition(spark, name, edition).agg(
+                F.lit(number).alias("edicao"), F.lit("mart" if name == MART_VIEW else name).alias("objeto"), F.count("*").alias("linhas"),
+                F.coalesce(F.sum(admissions), F.lit(0.0)).alias("aih_aprovadas"), F.lit(current).alias("atual")))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def publish_editions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The state of 10 July 2026 and the latest one, published one after the other."""
+    return run_publish_editions_job(LandedData(spark, folder), run_folder(spark, "publish_editions"), ["2026-07-10 00:00:00"])
 
 
 def monthly_refresh_upsert(spark: SparkSession, folder: str) -> DataFrame:

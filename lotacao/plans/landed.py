@@ -121,6 +121,16 @@ class LandedData:
             states=self._states, landed=self._landed, lines=lines, year=self.year, threshold=self.threshold,
         )
 
+    def landed_up_to(self, moment: str) -> "LandedData":
+        """The same lineage over the files that had landed by ``moment``, written as the landing times are."""
+        def earlier(files: DataFrame) -> DataFrame:
+            return files.filter(F.col("modified") <= F.lit(moment).cast(files.schema["modified"].dataType))
+
+        return LandedData(
+            self.spark, self.folder, report_files=earlier(self.report_files), population_files=earlier(self.population_files),
+            states=self.states, year=self.year, threshold=self.threshold,
+        )
+
     @cached_property
     def scan(self) -> DataFrame:
         return monthly_reports.scan_monthly_reports(self.lines)

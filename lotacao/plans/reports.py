@@ -16,7 +16,7 @@ from lotacao.operators import align, clustering, indicators, mart, panel, qualit
 from lotacao.plans.grouping import Grouping
 from lotacao.plans.landed import LandedData
 from lotacao.plans.workspace import run_folder
-from lotacao.sources import landing, monthly_reports
+from lotacao.sources import catalog, landing, monthly_reports
 
 
 def _data(spark: SparkSession, folder: str) -> LandedData:
@@ -333,9 +333,12 @@ def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart, published for SQL users and read back from its stored view."""
     d = _data(spark, folder)
     g = Grouping(d.annual)
-    return mart.mart_view(g.annual, g.assignments, d.states)
+    catalog.publish_edition({mart.MART_VIEW: mart.mart_view(g.annual, g.assignments, d.states)}, run_folder(spark, "mart_view"))
+    g.release()
+    return spark.table(mart.MART_VIEW)
 
 
 def measures_by(spark: SparkSession, folder: str) -> DataFrame:
