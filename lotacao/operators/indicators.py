@@ -35,9 +35,9 @@ def capacity_totals(panel: DataFrame) -> DataFrame:
     return panel.select("ent_cod", "ent_nome", "competencia", *[c.alias(n) for n, c in capacity_columns().items()])
 
 
-def monthly_indicators(panel: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The 31-column monthly fact."""
-    flagged = with_median_ratio(panel).withColumn("competencia_suspeita", suspect_flag(threshold))
+def monthly_indicators(panel: DataFrame, threshold: float = DEFAULT_THRESHOLD, medians: DataFrame | None = None) -> DataFrame:
+    """The 31-column monthly fact; ``medians`` spares computing those of a stored panel again."""
+    flagged = with_median_ratio(panel, medians).withColumn("competencia_suspeita", suspect_flag(threshold))
     with_beds = flagged.withColumns(capacity_columns())
     with_ratios = with_beds.withColumns(indicator_columns())
     return with_ratios.select(*FACT_COLUMNS)

@@ -11,15 +11,23 @@ DEFAULT_THRESHOLD = 0.60
 CLOSED_YEAR = 2025
 
 
-def with_median_ratio(panel: DataFrame) -> DataFrame:
+def entity_medians(panel: DataFrame) -> DataFrame:
+    """The exact median of admissions of each ent_cod over all its months."""
+    return panel.groupBy("ent_cod").agg(F.median("aih_aprovadas").alias("mediana"))
+
+
+def with_median_ratio(panel: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Add mediana (exact, per ent_cod over all its months) and razao_mediana.
 
     The panel is already hash-partitioned by ent_cod, so the window adds no
-    shuffle, and one entity holds at most one row per month.
+    shuffle, and one entity holds at most one row per month. A stored panel
+    comes with its ``medians`` instead.
     """
-    by_entity = Window.partitionBy("ent_cod")
-    mediana = F.median("aih_aprovadas").over(by_entity)
-    return panel.withColumn("mediana", mediana).withColumn("razao_mediana", safe_ratio("aih_aprovadas", "mediana"))
+    if medians is None:
+        rows = panel.withColumn("mediana", F.median("aih_aprovadas").over(Window.partitionBy("ent_cod")))
+    else:
+        rows = panel.join(medians, "ent_cod", "left")
+    return rows.withColumn("razao_mediana", safe_ratio("aih_aprovadas", "mediana"))
 
 
 def suspect_flag(threshold: float = DEFAULT_THRESHOLD):

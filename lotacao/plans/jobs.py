@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lotacao.operators import align, clustering, panel, quality, rollup
 from lotacao.operators.indicators import FACT_COLUMNS
 from lotacao.operators.mart import MART_VIEW, mart_view
-from lotacao.plans import profiles
+from lotacao.plans import profiles, refresh
 from lotacao.plans.grouping import Grouping
 from lotacao.plans.landed import LandedData
 from lotacao.plans.workspace import run_folder
@@ -247,7 +247,9 @@ def publish_editions_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_publish_editions_job(LandedData(spark, folder), run_folder(spark, "publish_editions"), ["2026-07-10 00:00:00"])
 
 
-def monthly_refresh_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    from lotacao.plans.refresh import refresh_query
-
-    return refresh_query(spark, folder)
+def run_refresh_job(spark: SparkSession, root: str, landed: DataFrame) -> dict:
+    """Merge newly landed files into the state under ``root`` and publish the fact as it stands; returns the run's counts."""
+    counts = refresh.refresh(spark, root, landed)
+    catalog.publish_edition({FACT: refresh.current_fact(spark, root)}, f"{root}/publicado", {FACT: ["ano"]})
+    log.info("refresh %(versao)s took %(arquivos)s files and wrote the years %(anos)s", counts)
+    return counts
