@@ -49,7 +49,7 @@ def winning_lines(kept: DataFrame) -> DataFrame:
     )
 
 
-def align_metrics(lines: DataFrame) -> DataFrame:
+def align_metrics(lines: DataFrame, placed: bool = False) -> DataFrame:
     """One row per entity and month with the winning value of each metric.
 
     A metric value is never summed or averaged across files. An entity with
@@ -59,9 +59,11 @@ def align_metrics(lines: DataFrame) -> DataFrame:
     The winning lines are shuffled by entity as whole lines (one row per
     metric and entity, not one per month), and exploded into months after the
     shuffle; the month pivot and the later per-entity window need no further
-    exchange.
+    exchange. Lines ``placed`` by ent_cod already, as in a bucketed table, are
+    not shuffled at all.
     """
-    won = winning_lines(kept_lines(lines)).repartition("ent_cod")
+    won = winning_lines(kept_lines(lines))
+    won = won if placed else won.repartition("ent_cod")
     cells = line_cells(won).select(
         *METRIC_ENTITY, "uf_cod", "ano", "mes", F.when(~F.col("duplicada"), F.col("celula")).alias("celula")
     )
@@ -85,6 +87,14 @@ def align_metrics(lines: DataFrame) -> DataFrame:
     )
 
 
+def winning_row_counts(lines: DataFrame) -> DataFrame:
+    """Per metric, the parsed values (null cells included) of the lines that win their entity; 0 without a file."""
+    kept = kept_lines(lines).select(*METRIC_ENTITY, "path", F.size("meses").alias("valores"))
+    counted = kept.join(winning_files(kept), [*METRIC_ENTITY, "path"], "left_semi").groupBy("metrica").agg(F.sum("valores").alias("valores"))
+    expected = lines.sparkSession.createDataFrame([(m,) for m in METRICS], "objeto string")
+    return expected.join(counted, F.col("objeto") == F.col("metrica"), "left").select("objeto", F.coalesce("valores", F.lit(0)).cast("bigint").alias("linhas"))
+
+
 def duplicate_winning_lines(lines: DataFrame) -> DataFrame:
     """Entities rejected for a metric: two or more kept lines in their winning file."""
     return winning_lines(kept_lines(lines)).filter("duplicada").select(*METRIC_ENTITY, "path")

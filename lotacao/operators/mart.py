@@ -7,7 +7,7 @@ mean beds by mean population.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,6 +107,32 @@ def measures_by(extract: DataFrame, dimensions: Sequence[str], measures: Sequenc
     return extract.groupBy(*dimensions).agg(*[cols[m].alias(m) for m in chosen])
 
 
+#: Levels of the dashboard: name and the column that names its members; the nation has none.
+PLACES = {"brasil": None, "regiao": "regiao", "uf": "uf_sigla"}
+GROUPS = {"grupo": "cluster_nome"}
+NATION = "Brasil"
+
+
+def measures_by_level(extract: DataFrame, levels: Mapping[str, str | None]) -> DataFrame:
+    """The measures of every member of each level, per month and (with a null ``mes``) per year, in one pass.
+
+    Grouping sets recompute every ratio and mean from the rows themselves, so none is built from finer ones.
+    ``nivel`` names the level. Rows without a value in a level's column form a member of their own, named null.
+    """
+    members = [column for column in levels.values() if column]
+    sets = [[*([column] if column else []), "ano", *month] for column in levels.values() for month in ([], ["mes"])]
+    cols = measure_columns()
+    marks = [F.grouping(column).alias(f"_sem_{column}") for column in members]
+    grouped = extract.groupingSets(sets, *members, "ano", "mes").agg(*[c.alias(m) for m, c in cols.items()], *marks)
+    nation = next((name for name, column in levels.items() if column is None), None)
+    level, member = F.lit(nation), F.lit(NATION)
+    for name, column in levels.items():
+        if column:
+            here = F.col(f"_sem_{column}") == 0
+            level, member = F.when(here, F.lit(name)).otherwise(level), F.when(here, F.col(column)).otherwise(member)
+    return grouped.select(level.alias("nivel"), member.alias("membro"), "ano", "mes", *cols)
+
+
 def closed_year(extract: DataFrame) -> DataFrame:
     return extract.filter(F.col(CLOSED_FLAG))
 

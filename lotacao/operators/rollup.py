@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotacao.functions.numbers import locale_decimal, locale_double
 from lotacao.functions.periods import month_start
 from lotacao.functions.ratios import indicator_columns, round_half_up, safe_ratio
+from lotacao.operators.align import METRIC_ENTITY
 from lotacao.operators.quality import CLOSED_YEAR, valid_months
+from lotacao.sources.monthly_reports import kept_lines, line_cells
 
 ENTITY = ["ent_cod", "ent_nome"]
 FLOWS = ["aih_aprovadas", "dias_permanencia", "valor_total", "obitos"]
@@ -38,17 +41,12 @@ def _zero_sum(name: str, kind: str = "double"):
     return F.coalesce(F.sum(name), zero)
 
 
-def annual_rollup(fact: DataFrame, year: int = CLOSED_YEAR, bed_days: bool = False) -> DataFrame:
-    """Closed-year totals per entity over its valid months.
-
-    With ``bed_days`` the rollup also keeps ``leito_dias``, the sum of public
-    beds times days in month, for the bed-day route of the KPIs.
-    """
-    return _totals(valid_months(fact, year), ENTITY, bed_days)
+def annual_rollup(fact: DataFrame, year: int = CLOSED_YEAR) -> DataFrame:
+    """Closed-year totals per entity over its valid months."""
+    return _totals(valid_months(fact, year), ENTITY)
 
 
-def _totals(rows: DataFrame, keys: list[str], bed_days: bool = False) -> DataFrame:
-    extra = [F.sum(F.col("leitos_sus_total") * F.col("dias_no_mes")).alias("leito_dias")] if bed_days else []
+def _totals(rows: DataFrame, keys: list[str]) -> DataFrame:
     grouped = rows.groupBy(*keys).agg(
         F.max("uf_cod").alias("uf_cod"),
         F.count_distinct("mes").alias("meses_validos"),
@@ -61,9 +59,8 @@ def _totals(rows: DataFrame, keys: list[str], bed_days: bool = False) -> DataFra
         F.avg("leitos_exist_total").alias("leitos_exist_total"),
         F.sum("dias_no_mes").cast("bigint").alias("dias_no_periodo"),
         F.max("populacao").alias("populacao"),
-        *extra,
     )
-    cols = ANNUAL_TOTALS + [k for k in keys if k not in ENTITY] + (["leito_dias"] if bed_days else [])
+    cols = ANNUAL_TOTALS + [k for k in keys if k not in ENTITY]
     return grouped.select(
         *[F.col(c).cast("bigint").alias(c) if c == "meses_validos" else F.col(c) for c in cols]
     ).withColumn("uf_cod", F.col("uf_cod").cast("int"))
@@ -231,24 +228,69 @@ def ratio_of_sums_gap(annual: DataFrame) -> DataFrame:
 KPIS = ["aih_aprovadas", "taxa_ocupacao_pct", "media_permanencia", "custo_medio_aih"]
 
 
-def kpi_reconciliation(fact: DataFrame, year: int = CLOSED_YEAR) -> DataFrame:
-    """The four headline KPIs by the annual route and the bed-day route over the same valid rows."""
-    rollup = annual_rollup(fact, year, bed_days=True)
-    row = rollup.agg(*_national_sums(), F.sum("leito_dias").alias("leito_dias")).withColumns(
-        national_ratio_columns()
+def kpi_reconciliation(fact: DataFrame, year: int = CLOSED_YEAR, annual: DataFrame | None = None) -> DataFrame:
+    """The four headline KPIs by the annual table and by the fact's own valid rows.
+
+    The second route sums the fact's rows apart from the first, so a row lost or doubled on either side shows.
+    ``annual`` is the table as published; if none is given it is built from the fact.
+    """
+    annual = annual_indicators(fact, year) if annual is None else annual
+    monthly = _bed_day_sums(valid_months(fact, year)).select(
+        F.col("a").alias("aih_aprovadas"),
+        safe_ratio("d", "bd", 100.0).alias("taxa_ocupacao_pct"),
+        safe_ratio("d", "a").alias("media_permanencia"),
+        safe_ratio("v", "a").alias("custo_medio_aih"),
     )
-    mensal = {
-        "aih_aprovadas": F.col("aih_aprovadas"),
-        "taxa_ocupacao_pct": safe_ratio("dias_permanencia", "leito_dias", 100.0),
-        "media_permanencia": safe_ratio("dias_permanencia", "aih_aprovadas"),
-        "custo_medio_aih": safe_ratio("valor_total", "aih_aprovadas"),
-    }
+
+    def struct_of(row: DataFrame, name: str) -> DataFrame:
+        return row.select(F.struct(*[F.col(k).cast("double").alias(k) for k in KPIS]).alias(name))
+
+    # One row each.
+    both = struct_of(national_kpis(annual), "anual").crossJoin(struct_of(monthly, "mensal"))
     entries = []
     for kpi in KPIS:
-        anual = F.col(kpi).cast("double")
-        entries.append(F.struct(F.lit(kpi).alias("kpi"), F.lit("anual").alias("rota"), anual.alias("valor"),
-                                F.lit(0.0).alias("diferenca_relativa")))
-        value = mensal[kpi].cast("double")
-        entries.append(F.struct(F.lit(kpi).alias("kpi"), F.lit("mensal").alias("rota"), value.alias("valor"),
-                                F.try_divide(value - anual, anual).alias("diferenca_relativa")))
-    return row.select(F.inline(F.array(*entries)))
+        value, base = F.col(f"mensal.{kpi}"), F.col(f"anual.{kpi}")
+        for route, shown, difference in (("anual", base, F.lit(0.0)), ("mensal", value, F.try_divide(value - base, base))):
+            entries.append(F.struct(F.lit(kpi).alias("kpi"), F.lit(route).alias("rota"), shown.alias("valor"), difference.alias("diferenca_relativa")))
+    return both.select(F.inline(F.array(*entries)))
+
+
+RECONCILED = ["aih_aprovadas", "dias_permanencia", "valor_total", "obitos"]
+STAGES = ["exportado", "substituido", "rejeitado", "suspeito", "publicado"]
+
+
+def value_stages(lines: DataFrame, fact: DataFrame, annual: DataFrame, year: int = CLOSED_YEAR) -> DataFrame:
+    """Where every exported value of a year went: one row per flow metric and stage, 0 if nothing is summed.
+
+    ``exportado`` sums all parsed exports; ``substituido``, ``rejeitado`` and ``suspeito`` take off what a later
+    export overrides, what entities with two lines in their winning export hold, and what incomplete months hold.
+    ``publicado`` comes from the annual table alone. The first four add up to it.
+    """
+    kept = kept_lines(lines).filter(F.col("metrica").isin(RECONCILED))
+    per_file = kept.groupBy(*METRIC_ENTITY, "path").agg(F.count("*").alias("linhas"))
+    winners = per_file.groupBy(*METRIC_ENTITY).agg(F.max(F.struct("path", "linhas")).alias("_vencedor"))
+    cells = line_cells(kept).filter(F.col("ano") == year).select(
+        *METRIC_ENTITY, "path", F.when(F.col("metrica") == "valor_total", locale_decimal(F.col("celula")).cast("double")).otherwise(locale_double(F.col("celula"))).alias("valor"))
+    overridden = F.col("path") != F.col("_vencedor.path")
+    exported = cells.join(winners, METRIC_ENTITY).groupBy("metrica").agg(
+        F.sum("valor").alias("exportado"),
+        (-F.sum(F.when(overridden, F.col("valor")))).alias("substituido"),
+        (-F.sum(F.when(~overridden & (F.col("_vencedor.linhas") > 1), F.col("valor")))).alias("rejeitado"),
+    )
+
+    def sums(rows: DataFrame, name: str, sign: int) -> DataFrame:
+        each = [F.struct(F.lit(m).alias("metrica"), (sign * F.sum(m).cast("double")).alias(name)) for m in RECONCILED]
+        return rows.agg(F.array(*each).alias("_s")).select(F.inline("_s"))
+
+    suspects = sums(fact.filter((F.col("ano") == year) & F.col("competencia_suspeita")), "suspeito", -1)
+    joined = sums(annual, "publicado", 1).join(suspects, "metrica").join(exported, "metrica", "left")
+    each = [F.struct(F.lit(s).alias("etapa"), F.coalesce(s, F.lit(0.0)).alias("valor")) for s in STAGES]
+    return joined.select("metrica", F.inline(F.array(*each)))
+
+
+def unreconciled(stages: DataFrame, tolerance: float = 1e-9) -> list[str]:
+    """Metrics whose stages don't add up to what was published, within a share of what was exported."""
+    published, exported = (F.sum(F.when(F.col("etapa") == s, F.col("valor"))) for s in ("publicado", "exportado"))
+    gap = F.abs(F.sum("valor") - 2 * published)
+    failed = stages.groupBy("metrica").agg((gap > tolerance * F.abs(exported)).alias("falha")).filter("falha")
+    return sorted(r["metrica"] for r in failed.collect())

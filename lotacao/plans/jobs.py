@@ -13,11 +13,10 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lotacao.operators import align, clustering, panel, quality, rollup
-from lotacao.operators.indicators import FACT_COLUMNS
+from lotacao.operators import align, clustering, mart, panel, quality, rollup
 from lotacao.operators.mart import MART_VIEW, mart_view
 from lotacao.plans import profiles, refresh
 from lotacao.plans.grouping import Grouping
@@ -39,6 +38,12 @@ ASSIGNMENTS = "clusters"
 PROFILES = "perfis_clusters"
 SCORES = "avaliacao_k"
 UNCLUSTERED = "sem_cluster"
+POPULATION_ROWS = "populacao"
+RECONCILIATION = "conciliacao"
+PLACE_MEASURES = "medidas_local"
+GROUP_MEASURES = "medidas_grupo"
+#: Outputs whose rows the run log counts, besides the metrics.
+COUNTED = [POPULATION_ROWS, FACT, ANNUAL, NATIONAL, SUSPECTS]
 
 ANNUAL_SCHEMA = (
     "ent_cod bigint, ent_nome string, uf_cod int, meses_validos bigint, aih_aprovadas double, "
@@ -55,7 +60,9 @@ def landed_inputs(spark: SparkSession, location: str, year: int, threshold: floa
     location = location.rstrip("/")
     if raw_files:
         return LandedData(spark, landed=landing.read_landing(spark, location), year=year, threshold=threshold)
-    return LandedData(spark, location, year=year, threshold=threshold)
+    # Files of both tables are routed by content alone.
+    tables = LandedData(spark, location)
+    return LandedData(spark, location, landed=tables.files, year=year, threshold=threshold)
 
 
 def run_monthly_fact_job(
@@ -76,28 +83,35 @@ def run_monthly_fact_job(
     """
     data = landed_inputs(spark, input_location, year, threshold, raw_files)
     panel.require_inputs(data.routed)
-    out = output_location.rstrip("/")
-
-    # The exports are parsed once; the quarantine, the rejections and the fact read the written lines.
-    data.lines.write.mode("overwrite").parquet(f"{out}/{STAGED_LINES}")
-    data = data.with_lines(spark.read.parquet(f"{out}/{STAGED_LINES}"))
-    monthly_reports.rejected_lines(data.lines, with_text=True).write.mode("overwrite").parquet(f"{out}/{QUARANTINE}")
-    align.duplicate_winning_lines(data.lines).write.mode("overwrite").parquet(f"{out}/{REJECTED_ENTITIES}")
-    data.fact.write.mode("overwrite").partitionBy("ano").parquet(f"{out}/{FACT}")
-    fact = spark.read.parquet(f"{out}/{FACT}").select(*FACT_COLUMNS)
-
-    annual = rollup.annual_indicators(fact, year)
-    annual.write.mode("overwrite").parquet(f"{out}/{ANNUAL}")
-    annual = spark.read.parquet(f"{out}/{ANNUAL}")
-    rollup.national_kpis(annual).write.mode("overwrite").parquet(f"{out}/{NATIONAL}")
-    quality.suspect_log(fact).write.mode("overwrite").parquet(f"{out}/{SUSPECTS}")
+    return write_monthly_outputs(data, output_location)
+
+
+def write_monthly_outputs(data: LandedData, output_location: str) -> DataFrame:
+    """Write every output of the monthly job; row counts are observed as the outputs are written."""
+    spark, out, counts = data.spark, output_location.rstrip("/"), {}
+
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        counted = Observation(name)
+        rows.observe(counted, F.count("*").alias("linhas")).write.mode("overwrite").parquet(f"{out}/{name}")
+        counts[name] = counted.get["linhas"]
+        return spark.read.schema(rows.schema).parquet(f"{out}/{name}")
+
+    # The exports are parsed once and their lines placed by entity, which all that follows reads without another exchange.
+    data = data.with_lines(catalog.write_placed(data.lines, f"{out}/{STAGED_LINES}", "ent_cod", ["mantida"]), placed=True)
+    write(monthly_reports.rejected_lines(data.lines, with_text=True), QUARANTINE)
+    write(align.duplicate_winning_lines(data.lines), REJECTED_ENTITIES)
+    data = data.with_population(write(data.population, POPULATION_ROWS))
+    counted = Observation(FACT)
+    fact = catalog.write_placed(data.fact.observe(counted, F.count("*").alias("linhas")), f"{out}/{FACT}", "ent_cod", ["ano"])
+    counts[FACT] = counted.get["linhas"]
+    annual = write(rollup.annual_indicators(fact, data.year), ANNUAL)
+    write(rollup.national_kpis(annual), NATIONAL)
+    write(quality.suspect_log(fact), SUSPECTS)
     locale_csv.write_locale_csv(annual, f"{out}/{ANNUAL}_csv")
 
-    counts = data.scan.groupBy("metrica").agg(F.count(F.lit(1)).alias("linhas")).withColumnRenamed("metrica", "objeto")
-    for name, frame in [(FACT, fact), (ANNUAL, annual), (SUSPECTS, spark.read.parquet(f"{out}/{SUSPECTS}"))]:
-        counts = counts.unionByName(frame.agg(F.count(F.lit(1)).alias("linhas")).select(F.lit(name).alias("objeto"), "linhas"))
-    counts.write.mode("overwrite").parquet(f"{out}/{LOAD_COUNTS}")
-    for row in spark.read.parquet(f"{out}/{LOAD_COUNTS}").collect():
+    delivered = spark.createDataFrame([(name, counts[name]) for name in COUNTED], "objeto string, linhas bigint")
+    loaded = write(align.winning_row_counts(data.lines).unionByName(delivered), LOAD_COUNTS)
+    for row in loaded.collect():
         log.info("loaded %s: %s rows", row["objeto"], row["linhas"])
     return fact
 
@@ -156,6 +170,65 @@ def monthly_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_monthly_fact_job(spark, folder, run_folder(spark, "monthly_fact_job"))
 
 
+def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per parsed metric (winning files only) and per delivered output, as the monthly job logs them."""
+    out = run_folder(spark, "load_counts")
+    write_monthly_outputs(LandedData(spark, folder), out)
+    return spark.read.parquet(f"{out}/{LOAD_COUNTS}")
+
+
+def staged_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The parsed lines that the monthly job wrote to ``location``."""
+    lines = spark.read.parquet(f"{location}/{STAGED_LINES}")
+    return lines.withColumn("mantida", F.col("mantida").cast("boolean"))  # text when read from folder names
+
+
+class Unreconciled(ValueError):
+    """Raised when exported values neither reach the published totals nor are accounted for on the way."""
+
+
+def run_reconciliation_job(spark: SparkSession, location: str, year: int = quality.CLOSED_YEAR) -> DataFrame:
+    """Account for every value between the exports and the annual table that the monthly job wrote to ``location``.
+
+    The stages are written beside the tables; the job then fails if those of a metric don't add up.
+    """
+    fact, annual = (spark.read.parquet(f"{location}/{name}") for name in (FACT, ANNUAL))
+    rollup.value_stages(staged_lines(spark, location), fact, annual, year).write.mode("overwrite").parquet(f"{location}/{RECONCILIATION}")
+    stages = spark.read.parquet(f"{location}/{RECONCILIATION}")
+    failed = rollup.unreconciled(stages)
+    if failed:
+        raise Unreconciled("published totals differ from the exports for: " + ", ".join(failed))
+    return stages
+
+
+def reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "reconciliation_job")
+    write_monthly_outputs(LandedData(spark, folder), out)
+    return run_reconciliation_job(spark, out)
+
+
+def run_dashboard_measures_job(spark: SparkSession, extract_location: str, output_location: str) -> DataFrame:
+    """The published extract to its measures by place and period and by group and period; returns those by place."""
+    extract = spark.read.parquet(extract_location)
+    levels = mart.measures_by_level(extract, mart.PLACES | mart.GROUPS)
+    levels.write.mode("overwrite").partitionBy("nivel").parquet(f"{output_location}/medidas")
+    written = spark.read.parquet(f"{output_location}/medidas").select(*levels.columns)
+    groups = F.col("nivel").isin(list(mart.GROUPS))
+    written.filter(groups).withColumnRenamed("membro", "cluster_nome").drop("nivel").write.mode("overwrite").parquet(f"{output_location}/{GROUP_MEASURES}")
+    written.filter(~groups).write.mode("overwrite").parquet(f"{output_location}/{PLACE_MEASURES}")
+    return spark.read.parquet(f"{output_location}/{PLACE_MEASURES}")
+
+
+def dashboard_measures_job(spark: SparkSession, folder: str) -> DataFrame:
+    out, data = run_folder(spark, "dashboard_measures"), LandedData(spark, folder)
+    data.fact.write.parquet(f"{out}/{FACT}")
+    fact = spark.read.parquet(f"{out}/{FACT}")
+    grouping = Grouping(rollup.annual_indicators(fact, data.year))
+    mart.write_extract(mart.dashboard_extract(fact, grouping.assignments, data.states), f"{out}/extrato")
+    grouping.release()
+    return run_dashboard_measures_job(spark, f"{out}/extrato", out)
+
+
 def cluster_job(spark: SparkSession, folder: str) -> DataFrame:
     facts = run_folder(spark, "monthly_fact_job")
     run_monthly_fact_job(spark, folder, facts)
@@ -178,7 +251,10 @@ LOCALE_OUTPUTS = [FACT, ANNUAL, NATIONAL, SUSPECTS]
 def write_locale_outputs(data: LandedData, output_location: str) -> DataFrame:
     """The fact, annual, national and suspect-log tables as locale CSV folders; rows written per output."""
     out = output_location.rstrip("/")
-    tables = {FACT: data.fact, ANNUAL: data.annual, NATIONAL: data.national, SUSPECTS: quality.suspect_log(data.fact)}
+    data.fact.write.mode("overwrite").parquet(f"{out}/_preparo/{FACT}")
+    fact = data.spark.read.parquet(f"{out}/_preparo/{FACT}")
+    annual = rollup.annual_indicators(fact, data.year)
+    tables = {FACT: fact, ANNUAL: annual, NATIONAL: rollup.national_kpis(annual), SUSPECTS: quality.suspect_log(fact)}
     counts = [(name, locale_csv.write_locale_csv(tables[name], f"{out}/{name}")) for name in LOCALE_OUTPUTS]
     return data.spark.createDataFrame(counts, "saida string, linhas bigint")
 

@@ -30,7 +30,7 @@ class LandedData:
     Tables can be passed in instead; ``landed`` is one table of every landed
     file (for example a ``binaryFile`` listing of a landing folder), routed by
     content into metric and population exports; ``lines`` replaces the parsed
-    metric lines.
+    metric lines, which may be ``placed`` by ent_cod.
     """
 
     def __init__(
@@ -43,6 +43,7 @@ class LandedData:
         states: DataFrame | None = None,
         landed: DataFrame | None = None,
         lines: DataFrame | None = None,
+        placed: bool = False,
         year: int = quality.CLOSED_YEAR,
         threshold: float = quality.DEFAULT_THRESHOLD,
     ):
@@ -53,6 +54,7 @@ class LandedData:
         self._states = states
         self._landed = landed
         self._lines = lines
+        self._placed = placed
         self.year = year
         self.threshold = threshold
 
@@ -114,13 +116,19 @@ class LandedData:
             return self._lines
         return monthly_reports.metric_lines(self.report_routed)
 
-    def with_lines(self, lines: DataFrame) -> "LandedData":
+    def with_lines(self, lines: DataFrame, placed: bool = False) -> "LandedData":
         """The same lineage with the parsed metric lines taken from ``lines`` (for example a written table)."""
         return LandedData(
             self.spark, self.folder, report_files=self._report_files, population_files=self._population_files,
-            states=self._states, landed=self._landed, lines=lines, year=self.year, threshold=self.threshold,
+            states=self._states, landed=self._landed, lines=lines, placed=placed, year=self.year, threshold=self.threshold,
         )
 
+    def with_population(self, rows: DataFrame) -> "LandedData":
+        """The same lineage with the population taken from ``rows`` (for example a written table)."""
+        other = self.with_lines(self.lines, self._placed)
+        other.population = rows
+        return other
+
     def landed_up_to(self, moment: str) -> "LandedData":
         """The same lineage over the files that had landed by ``moment``, written as the landing times are."""
         def earlier(files: DataFrame) -> DataFrame:
@@ -142,7 +150,7 @@ class LandedData:
     # Panel and fact.
     @cached_property
     def aligned(self) -> DataFrame:
-        return align.align_metrics(self.lines)
+        return align.align_metrics(self.lines, self._placed)
 
     @cached_property
     def snapshot(self) -> DataFrame:

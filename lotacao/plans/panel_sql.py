@@ -93,7 +93,7 @@ metric_lines AS (
 ),
 kept AS (
     SELECT path, metrica, header, linha, celulas, rotulo, digits::BIGINT AS ent_cod, nome AS ent_nome,
-           substr(digits, 1, 2)::INTEGER AS uf_cod
+           substr(ltrim(digits, '0'), 1, 2)::INTEGER AS uf_cod
     FROM metric_lines WHERE NOT starts_with(digits, '00')
 ),
 winners AS (

@@ -161,7 +161,8 @@ def contradictory_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_reports.control_totals(_data(spark, folder).lines)
+    d = _data(spark, folder)
+    return monthly_reports.control_totals(d.lines, d.report_routed)
 
 
 def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,7 +212,10 @@ def ratio_of_sums_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return rollup.kpi_reconciliation(_data(spark, folder).fact)
+    """Both routes read the fact as written once."""
+    path = f"{run_folder(spark, 'kpi_reconciliation')}/fato_mensal"
+    _data(spark, folder).fact.write.parquet(path)
+    return rollup.kpi_reconciliation(spark.read.parquet(path))
 
 
 def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,30 +235,6 @@ def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     return mart.monthly_series(_data(spark, folder).fact)
 
 
-def load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per parsed metric (winning files only) and per delivered output."""
-    d = _data(spark, folder)
-    won = align.winning_files(monthly_reports.kept_lines(d.lines))
-    scan = d.scan.join(won, ["metrica", "ent_cod", "ent_nome", "path"], "left_semi")
-    per_metric = scan.groupBy("metrica").agg(F.count(F.lit(1)).alias("linhas"))
-    expected = spark.createDataFrame([(m,) for m in landing.METRICS], "objeto string")
-    metrics = expected.join(per_metric.withColumnRenamed("metrica", "objeto"), "objeto", "left").select(
-        "objeto", F.coalesce("linhas", F.lit(0)).cast("bigint").alias("linhas")
-    )
-    outputs = [
-        ("populacao", d.population),
-        ("fato_mensal", d.fact),
-        ("indicadores_ano", d.annual),
-        ("kpis_nacionais", d.national),
-        ("competencias_suspeitas", quality.suspect_log(d.fact)),
-    ]
-    out = metrics
-    for name, frame in outputs:
-        out = out.unionByName(frame.agg(F.count(F.lit(1)).cast("bigint").alias("linhas")).select(
-            F.lit(name).alias("objeto"), "linhas"))
-    return out
-
-
 # Grouping.
 
 def _grouping(spark: SparkSession, folder: str) -> Grouping:

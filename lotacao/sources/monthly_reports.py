@@ -100,7 +100,7 @@ def metric_lines(routed: DataFrame) -> DataFrame:
         {
             "ent_cod": code,
             "ent_nome": F.when(is_entity, strip_blanks(F.regexp_extract(first, ENTITY_LABEL, 2))),
-            "uf_cod": F.when(is_entity, F.substring(digits, 1, 2).cast("int")),
+            "uf_cod": F.substring(code.cast("string"), 1, 2).cast("int"),
             "excesso": excess,
             "mantida": is_entity & code.isNotNull() & ~excess,
         },
@@ -223,11 +223,11 @@ def period_calendar(routed: DataFrame) -> DataFrame:
     )
 
 
-def control_totals(lines: DataFrame) -> DataFrame:
+def control_totals(lines: DataFrame, routed: DataFrame | None = None) -> DataFrame:
     """Files and months whose entity rows don't add up to the file's own Total line.
 
     ``informado`` is null without a readable total; a dash is 0. Mean stays are left out, as means don't add up.
-    A file without any line after its header has nothing to check.
+    ``routed`` adds the months of files without any line after their header, which have no total either.
     """
     money = "decimal(28,2)"
     total = F.coalesce(F.element_at("celulas", 1) == "Total", F.lit(False))
@@ -237,6 +237,10 @@ def control_totals(lines: DataFrame) -> DataFrame:
         F.min(F.when(F.col("_total"), F.struct("linha", stated.alias("valor"))))["valor"].alias("informado"),
         F.coalesce(F.sum(F.when(F.col("mantida"), locale_decimal(F.col("celula"), 28))), F.lit(0)).cast(money).alias("somado"),
     )
+    if routed is not None:
+        months = F.explode(month_columns(header_cells("lines"))["competencia"]).alias("competencia")
+        expected = routed.filter(F.col("metrica").isin(METRICS) & (F.col("metrica") != "media_permanencia")).select("path", "metrica", months).distinct()
+        summed = expected.join(summed, ["path", "metrica", "competencia"], "left").withColumn("somado", F.coalesce("somado", F.lit(0).cast(money)))
     return summed.filter(~F.col("informado").eqNullSafe(F.col("somado"))).withColumn(
         "diferenca", (F.col("informado") - F.col("somado")).cast(money)
     )
