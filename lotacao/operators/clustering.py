@@ -332,10 +332,15 @@ def with_z(standardized: DataFrame, names=Z_NAMES) -> DataFrame:
     return points.repartition(max(1, math.ceil(n / POINTS_PER_PARTITION)))
 
 
-def assign(points: DataFrame, centres) -> DataFrame:
-    """Label every point with its nearest centre (ties to the lowest id)."""
+def nearest_centre(centres) -> Column:
+    """The id of the centre nearest to ``z`` (ties to the lowest id)."""
     literal = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
-    return points.select(*ENTITY, "z", _nearest(F.col("z"), literal)["idx"].cast("int").alias("cluster"))
+    return _nearest(F.col("z"), literal)["idx"].cast("int")
+
+
+def assign(points: DataFrame, centres) -> DataFrame:
+    """Label every point with its nearest centre."""
+    return points.select(*ENTITY, "z", nearest_centre(centres).alias("cluster"))
 
 
 def kmeans_fit(standardized: DataFrame, k: int = DEFAULT_K, restarts: int = DEFAULT_RESTARTS,
@@ -348,73 +353,82 @@ def kmeans_fit(standardized: DataFrame, k: int = DEFAULT_K, restarts: int = DEFA
 
 # Silhouette over blocks of entities.
 
+# Block pairs of one task, at some hundred kilobytes each.
+PAIRS_PER_TASK = 64
+_SUMS_SCHEMA = "k int, ent_cod bigint, ent_nome string, cluster int, alvo int, soma double, n bigint"
+
+
 def _blocks(labelled: DataFrame, block_size: int, name: str) -> tuple[DataFrame, int]:
-    """Entities grouped, per ``k``, into hash blocks of about ``block_size / 2`` (bounded) members."""
-    n = labelled.groupBy("k").count().agg(F.max("count")).first()[0] or 0
-    n_blocks = max(1, math.ceil(2 * n / block_size))
-    block = F.pmod(F.xxhash64(*[F.col(c) for c in ENTITY]), F.lit(n_blocks))
-    member = F.struct(F.col("ent_cod"), F.col("ent_nome"), F.col("cluster"), F.col("z"))
-    grouped = labelled.groupBy("k", block.alias(f"{name}_bloco")).agg(F.collect_list(member).alias("_m"))
+    """Entities grouped into hash blocks of about ``block_size / 2`` (bounded) members, and the number of blocks."""
+    n_blocks = max(1, math.ceil(2 * labelled.count() / block_size))
+    block = F.pmod(F.xxhash64(*[F.col(c) for c in ENTITY]), F.lit(n_blocks)).cast("int")
+    member = F.struct(*ENTITY, "clusters", "z")
+    grouped = labelled.groupBy(block.alias(f"{name}_bloco")).agg(F.collect_list(member).alias("_m"))
     return grouped.select(
-        "k",
         f"{name}_bloco",
         F.col("_m.ent_cod").alias(f"{name}_cod"),
         F.col("_m.ent_nome").alias(f"{name}_nome"),
-        F.col("_m.cluster").alias(f"{name}_cluster"),
+        F.flatten(F.col("_m.clusters")).alias(f"{name}_clusters"),
         F.flatten(F.col("_m.z")).alias(f"{name}_z"),
     ), n_blocks
 
 
-# Block pairs of one task, at some hundred kilobytes each.
-PAIRS_PER_TASK = 64
-_SUMS_SCHEMA = "k int, ent_cod bigint, ent_nome string, cluster int, alvo int, soma double, n bigint"
+def _one_labelling(labelled: DataFrame) -> tuple[DataFrame, list[int]]:
+    k = labelled.agg(F.max("cluster")).first()[0]
+    return labelled.select(*ENTITY, "z", F.array("cluster").alias("clusters")), [0 if k is None else k + 1]
 
 
-def _with_k(labelled: DataFrame) -> DataFrame:
-    if "k" in labelled.columns:
-        return labelled
-    k = labelled.agg(F.max("cluster")).first()[0] + 1
-    return labelled.withColumn("k", F.lit(k).cast("int"))
-
-
-def silhouette_sums(queries: DataFrame, targets: DataFrame, block_size: int = 4096) -> DataFrame:
-    """Per query entity and ``k``: its cluster and, per cluster, the sum and count of distances to targets.
+def silhouette_sums(queries: DataFrame, ks: list[int], targets: DataFrame | None = None, block_size: int = 4096) -> DataFrame:
+    """Per query entity and labelling: its cluster and, per cluster, the sum and count of distances to targets.
 
-    Each task takes one pair of blocks of the same ``k`` (two bounded arrays)
-    and computes their distances with numpy; no row per pair of entities is
-    ever produced. Several labellings (one per ``k``) are scored together.
+    The tables hold ``z`` and ``clusters``, one label for each of ``ks``, so that distances are computed once for all
+    labellings. Each task takes pairs of blocks (two bounded arrays); no row per pair of entities is ever produced.
+    Without ``targets`` the queries are compared with each other: each pair of blocks is moved and computed once and
+    serves both.
     """
     q_blocks, nq = _blocks(queries, block_size, "q")
-    t_blocks, nt = _blocks(targets, block_size, "t")
-    q_side = q_blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(nt - 1))).alias("t_bloco"))
-    pairs = q_side.join(t_blocks, ["k", "t_bloco"])
+    if targets is None:
+        t_blocks, nt = q_blocks.withColumnsRenamed({c: "t" + c[1:] for c in q_blocks.columns}), nq
+    else:
+        t_blocks, nt = _blocks(targets, block_size, "t")
+    first = F.lit(0) if targets is not None else F.col("q_bloco")
+    pairs = q_blocks.select("*", F.explode(F.sequence(first, F.lit(nt - 1))).alias("t_bloco")).join(t_blocks, "t_bloco")
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = pairs.repartition(max(partitions, math.ceil(nq * nt / PAIRS_PER_TASK)))
+    mutual = targets is None
 
     def sums(batches):
         import numpy as np
         import pandas as pd
 
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                k = int(row.k)
-                qz = np.asarray(row.q_z, dtype=float).reshape(len(row.q_cod), -1)
-                tz = np.asarray(row.t_z, dtype=float).reshape(len(row.t_cod), -1)
-                tc = np.asarray(row.t_cluster)
-                dist = np.sqrt(((qz[:, None, :] - tz[None, :, :]) ** 2).sum(-1))
-                per_cluster = np.stack([dist[:, tc == c].sum(1) for c in range(k)], axis=1)
-                counts = np.array([(tc == c).sum() for c in range(k)])
-                m = len(qz)
+        def side(row, name):
+            codes = np.asarray(getattr(row, f"{name}_cod"))
+            return (codes, np.asarray(getattr(row, f"{name}_nome"), dtype=object),
+                    np.asarray(getattr(row, f"{name}_clusters")).reshape(len(codes), -1),
+                    np.asarray(getattr(row, f"{name}_z"), dtype=float).reshape(len(codes), -1))
+
+        def per_cluster(own, other, dist):
+            codes, names, clusters, _z = own
+            for i, k in enumerate(ks):
+                member = (other[2][:, i, None] == np.arange(k)).astype(float)
                 yield pd.DataFrame({
-                    "k": np.full(m * k, k),
-                    "ent_cod": np.repeat(np.asarray(row.q_cod), k),
-                    "ent_nome": np.repeat(np.asarray(row.q_nome, dtype=object), k),
-                    "cluster": np.repeat(np.asarray(row.q_cluster), k),
-                    "alvo": np.tile(np.arange(k), m),
-                    "soma": per_cluster.ravel(),
-                    "n": np.tile(counts, m),
+                    "k": np.full(len(codes) * k, k),
+                    "ent_cod": np.repeat(codes, k),
+                    "ent_nome": np.repeat(names, k),
+                    "cluster": np.repeat(clusters[:, i], k),
+                    "alvo": np.tile(np.arange(k), len(codes)),
+                    "soma": (dist @ member).ravel(),
+                    "n": np.tile(member.sum(0).astype(np.int64), len(codes)),
                 })
 
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                q, t = side(row, "q"), side(row, "t")
+                dist = np.sqrt(sum((q[3][:, d, None] - t[3][None, :, d]) ** 2 for d in range(q[3].shape[1])))
+                yield from per_cluster(q, t, dist)
+                if mutual and row.q_bloco != row.t_bloco:
+                    yield from per_cluster(t, q, dist.T)
+
     per_point = pairs.mapInPandas(sums, _SUMS_SCHEMA)
     return per_point.groupBy("k", *ENTITY, "cluster", "alvo").agg(F.sum("soma").alias("soma"), F.sum("n").alias("n"))
 
@@ -437,18 +451,12 @@ def silhouette_values(sums: DataFrame) -> DataFrame:
 
 def silhouette(labelled: DataFrame, block_size: int = 4096) -> DataFrame:
     """Exact mean silhouette with Euclidean distance, over all labelled entities."""
-    values = silhouette_values(silhouette_sums(_with_k(labelled), _with_k(labelled), block_size))
+    values = silhouette_values(silhouette_sums(*_one_labelling(labelled), block_size=block_size))
     return values.agg(
         F.count_distinct("cluster").cast("int").alias("k"), F.avg("s").alias("silhouette")
     )
 
 
-def silhouettes_by_k(labelled: DataFrame, block_size: int = 4096) -> DataFrame:
-    """Exact mean silhouette per ``k`` of a table holding one labelling per ``k``."""
-    values = silhouette_values(silhouette_sums(labelled, labelled, block_size))
-    return values.groupBy("k").agg(F.avg("s").alias("silhouette"))
-
-
 def sample_for_estimate(labelled: DataFrame, size: int = 5000, seed: int = DEFAULT_SEED) -> DataFrame:
     """At least ``size`` entities (all when fewer), chosen by a hash of the code."""
     n = labelled.count()
@@ -465,9 +473,9 @@ def sample_for_estimate(labelled: DataFrame, size: int = 5000, seed: int = DEFAU
 
 def silhouette_estimate(labelled: DataFrame, size: int = 5000, block_size: int = 4096) -> DataFrame:
     """Mean silhouette of a deterministic sample of entities, against all entities."""
-    labelled = _with_k(labelled)
+    labelled, ks = _one_labelling(labelled)
     sample = sample_for_estimate(labelled, size).cache()
-    values = silhouette_values(silhouette_sums(sample, labelled, block_size))
+    values = silhouette_values(silhouette_sums(sample, ks, labelled, block_size))
     return values.agg(
         F.max("k").cast("int").alias("k"),
         F.count(F.lit(1)).cast("bigint").alias("amostra"),
@@ -485,14 +493,12 @@ def k_sweep(standardized: DataFrame, ks=(2, 3, 4, 5, 6), restarts: int = DEFAULT
 
 def sweep_scores(points: DataFrame, result: KMeansResult, ks) -> DataFrame:
     """k, inertia and exact silhouette of each k's best fit, all silhouettes in one pass."""
-    spark = points.sparkSession
-    labelled = None
-    for k in ks:
-        one = assign(points, result.centres[k]).withColumn("k", F.lit(int(k)))
-        labelled = one if labelled is None else labelled.unionByName(one)
-    sil = {r["k"]: r["silhouette"] for r in silhouettes_by_k(labelled).collect()}
-    rows = [(int(k), float(result.inertia[k]), sil.get(int(k))) for k in ks]
-    return spark.createDataFrame(rows, "k int, inercia double, silhouette double")
+    ks = [int(k) for k in ks]
+    labels = F.array(*[nearest_centre(result.centres[k]) for k in ks])
+    sums = silhouette_sums(points.select(*ENTITY, "z", labels.alias("clusters")), ks)
+    sil = {r["k"]: r["s"] for r in silhouette_values(sums).groupBy("k").agg(F.avg("s").alias("s")).collect()}
+    rows = [(k, float(result.inertia[k]), sil.get(k)) for k in ks]
+    return points.sparkSession.createDataFrame(rows, "k int, inercia double, silhouette double")
 
 
 def cluster_means(labels: DataFrame, annual: DataFrame, features=FEATURES) -> DataFrame:

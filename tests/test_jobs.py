@@ -121,8 +121,7 @@ def test_group_tables(spark, folder):
     by_group = {}
     for r in rows:
         by_group.setdefault(r.cluster_nome, []).append(r)
-    names = {m[0]: m[-1] for m in members}
-    assert names.keys() == by_group.keys() and all(n == sorted(n) for n in names.values() if isinstance(n, list))
+    assert {m.cluster_nome: m.membros for m in members} == {name: sorted(r.ent_cod for r in group) for name, group in by_group.items()}
     for mean in groups.means.collect():
         own = [r for r in rows if r.cluster == mean.cluster]
         assert all(abs(mean[f] - sum(r[f] for r in own) / len(own)) < 1e-9 for f in clustering.FEATURES)
@@ -131,6 +130,15 @@ def test_group_tables(spark, folder):
     assert keys == sorted(keys) and [r.posicao for r in ordered] == list(range(1, len(rows) + 1))
 
 
+def test_sweep_scores_equal_single_silhouettes(spark, folder):
+    points = Grouping(LandedData(spark, folder).annual).points
+    fit = clustering.fit_kmeans(points, (2, 4), restarts=2)
+    for r in clustering.sweep_scores(points, fit, (2, 4)).collect():
+        for size in (8, 4096):  # many blocks, and one
+            alone = clustering.silhouette(clustering.assign(points, fit.centres[r.k]), size).first()
+            assert alone.k == r.k and abs(alone.silhouette - r.silhouette) < 1e-9
+
+
 def test_ranges_and_correlations(spark):
     rows = [(11, "AA", 10.0, 1.0, 3.0), (12, "BB", 30.0, 2.0, 3.0), (13, "CC", 20.0, None, 3.0), (14, "DD", 30.0, 4.0, 3.0)]
     states = spark.createDataFrame(rows, "uf_cod int, uf_sigla string, taxa_ocupacao_pct double, media_permanencia double, custo_medio_aih double")
