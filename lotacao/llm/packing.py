@@ -99,7 +99,7 @@ def fill(lengths: np.ndarray, capacity: int, last: bool) -> tuple[np.ndarray, np
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit numbers; starts afresh once it holds ``limit`` words."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 300_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
