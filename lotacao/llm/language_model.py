@@ -222,7 +222,7 @@ def _shared_parts(spark: SparkSession, model: LanguageModel) -> Iterator[Broadca
     for first, part in model.filter.parts(spark):
         shared = spark.sparkContext.broadcast((model, first, part))
         yield shared
-        shared.unpersist()
+        shared.destroy()  # the pass is written; the driver's copy goes too
 
 
 def _best_weights(texts: DataFrame, model: LanguageModel) -> np.ndarray:
