@@ -68,7 +68,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document, how many a repeated passage takes out, and a digest of the rest."""
     cut = passages.without_repeats(documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     blank = r"[\x20\x09-\x0D]+"
-    kept = F.regexp_replace(F.regexp_replace("kept_text", blank, " "), "^ | $", "")
+    kept = F.regexp_replace(F.regexp_replace("kept_text", blank, " "), r"\A | \z", "")
     words = F.when(kept == "", 0).otherwise(F.length(kept) - F.length(F.replace(kept, F.lit(" "))) + 1)
     return cut.select("doc_id", (words + F.col("n_removed")).cast("long").alias("n_words"), "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 

@@ -1,7 +1,9 @@
+import hashlib
+
 import numpy as np
 import xxhash
 
-from lotacao.llm import simhash
+from lotacao.llm import queries, simhash
 from lotacao.llm.passages import without_repeats
 from tests.llm.samples import documents, lowered, sample_texts, words_of
 
@@ -69,6 +71,15 @@ def test_repeated_passages_equal_brute_force(spark):
     assert removed > 100
 
 
+def test_digests_of_odd_endings(spark, scratch_dir):
+    # Characters that end a line for some tools but belong to words here.
+    texts = ["two words \u2028", "one \x85", " \u2029 ", "a\n", "", None]
+    documents(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    for row, text in zip(sorted(queries.repeated_passages(spark, scratch_dir).collect()), texts, strict=True):
+        kept = words_of(text)
+        assert (row.n_words, row.kept_sha256) == (len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+
+
 def test_empty_tables(spark):
     nothing = documents(spark).limit(0)
     assert simhash.near_duplicates(nothing).count() == 0
