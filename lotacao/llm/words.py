@@ -24,7 +24,7 @@ class WordNumbers(dict):
     does not grow with the vocabulary; numbers hold within one call.
     """
 
-    def __init__(self, limit: int = 600_000):
+    def __init__(self, limit: int = 250_000):
         super().__init__()
         self.limit, self.hashes, self._room, self._new = limit, np.empty(0, np.uint64), np.empty(0, np.uint64), []
         self.restarts = 0
