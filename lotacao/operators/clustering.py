@@ -27,6 +27,8 @@ DEFAULT_RESTARTS = 50
 DEFAULT_SEED = 42
 # Centres that moved by less than this (squared, in standard deviations) are checked for points that would still change group.
 NEARLY_STILL = 1e-8
+# Seeding draws this many points in each of its rounds, whatever the number of entities, groups and restarts.
+SEEDS_PER_ROUND, SEED_ROUNDS = 64, 4
 
 # Profile names for three groups, in the order they are chosen.
 HIGH_PRESSURE = "Alta pressão"
@@ -121,11 +123,10 @@ _CANDIDATE_SCHEMA = "run int, key double, z array<double>"
 _PASS_SCHEMA = "run int, idx int, n bigint, d2 double, s array<double>"
 
 
-def _candidates(points: DataFrame, centres: dict, identity: dict, seed: int, step: int) -> DataFrame:
-    """Per run, each task's best next k-means++ centre (key = log(u) / D², largest wins).
+def _drawn(points: DataFrame, chosen: list, seed: int, step: int) -> list:
+    """Up to ``SEEDS_PER_ROUND`` more points, drawn in proportion to their squared distance from those chosen.
 
-    ``identity`` maps a run to the number its random draws are keyed by, so a
-    restart draws the same numbers whichever other runs share the pass.
+    The first round draws evenly. A draw depends on the entity code alone, so a repeated task draws the same.
     """
 
     def pick(batches):
@@ -136,22 +137,52 @@ def _candidates(points: DataFrame, centres: dict, identity: dict, seed: int, ste
             if pdf.empty:
                 continue
             x = np.stack(pdf["z"].to_numpy())
-            codes = pdf["ent_cod"].to_numpy()
-            out = []
-            for run, cs in centres.items():
-                u = _uniforms(codes, seed, identity[run], step)
-                if cs:
-                    c = np.asarray(cs)
-                    w = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1).min(1)
-                    key = np.where(w > 0, np.log(u) / np.where(w > 0, w, 1.0), -1e300 * (2.0 - u))
-                else:
-                    key = u
-                i = int(np.argmax(key))
-                out.append((run, float(key[i]), x[i].tolist()))
-            yield pd.DataFrame(out, columns=["run", "key", "z"])
+            far = np.ones(len(x))
+            if chosen:
+                far = np.min([((x - np.asarray(c)) ** 2).sum(-1) for c in chosen], axis=0)
+            at = np.flatnonzero(far > 0)
+            if not len(at):
+                continue
+            # The largest keys are a weighted sample without replacement.
+            key = np.log(_uniforms(pdf["ent_cod"].to_numpy()[at], seed, 0, step)) / far[at]
+            best = np.argsort(-key)[:SEEDS_PER_ROUND]
+            yield pd.DataFrame({"key": key[best], "z": list(x[at[best]])})
+
+    found = points.select("ent_cod", "z").mapInPandas(pick, "key double, z array<double>")
+    return [list(r["z"]) for r in found.orderBy(F.desc("key"), "z").limit(SEEDS_PER_ROUND).collect()]
+
+
+def _summary(points: DataFrame, seed: int):
+    """At most ``SEED_ROUNDS * SEEDS_PER_ROUND`` means that stand for all points, and how many each stands for."""
+    import numpy as np
+
+    chosen = []
+    for step in range(SEED_ROUNDS):
+        chosen += _drawn(points, chosen, seed, step)
+    groups = sorted(_lloyd_pass(points, {0: chosen}).collect(), key=lambda g: g["idx"]) if chosen else []
+    means = np.array([[g[f"s{j}"] / g["n"] for j in range(len(Z_NAMES))] for g in groups])
+    return means, np.array([g["n"] for g in groups], dtype=float)
 
-    found = points.select("ent_cod", "z").mapInPandas(pick, _CANDIDATE_SCHEMA)
-    return found.groupBy("run").agg(F.max_by("z", "key").alias("c"))
+
+def _start(means, sizes, k: int, restart: int, seed: int) -> list:
+    """Centres of one restart: k-means++ draws among the summary's means, moved until they rest on the summary."""
+    import numpy as np
+
+    draws = np.random.default_rng((seed & _MASK64, k, restart))
+    centres = means[[draws.choice(len(means), p=sizes / sizes.sum())]]
+    while len(centres) < k:
+        far = sizes * ((means[:, None, :] - centres) ** 2).sum(-1).min(1)
+        # With fewer distinct points than groups, some centres coincide.
+        following = draws.choice(len(means), p=far / far.sum()) if far.any() else 0
+        centres = np.vstack([centres, means[following]])
+    label = None
+    while True:
+        nearest = ((means[:, None, :] - centres) ** 2).sum(-1).argmin(1)
+        if label is not None and (nearest == label).all():
+            return sorted(centres.tolist())
+        label = nearest
+        for j in np.unique(label):
+            centres[j] = np.average(means[label == j], axis=0, weights=sizes[label == j])
 
 
 def _lloyd_pass(points: DataFrame, centres: dict) -> DataFrame:
@@ -254,29 +285,27 @@ def fit_kmeans(
     restarts: int = DEFAULT_RESTARTS,
     seed: int = DEFAULT_SEED,
 ) -> KMeansResult:
-    """Lloyd's k-means with k-means++ starts, all restarts and all k in the same passes.
-
-    ``points`` has the entity key and a ``z`` array column; cache it. Each pass
-    is one Spark job: tasks assign their points with numpy and emit partial
-    sums per (run, cluster), which Spark combines; only runs x k rows return.
+    """Lloyd's k-means with k-means|| starts, all restarts and all k in the same passes.
+
+    ``points`` has the entity key and a ``z`` array column; cache it. A few
+    rounds draw points far from those drawn before, and every restart chooses
+    its centres among the means of the points around them; restarts that
+    choose the same ones go on as one. Each pass is one Spark job: tasks
+    assign their points with numpy and emit partial sums per (run, cluster),
+    which Spark combines; only runs x k rows return.
     A run ends when no point is nearer to another group's mean than to its own;
     an empty group restarts at the point farthest from all centres.
     Restart r of a given k starts from the same draws whether it is fitted
     alone or inside a sweep. Returns, per k, the centres and inertia of the
     restart with the least inertia (ties to the lowest restart number).
     """
-    runs = [(k, r) for k in ks for r in range(restarts)]
-    run_k = {i: k for i, (k, _r) in enumerate(runs)}
-    identity = {i: k * 100_003 + r for i, (k, r) in enumerate(runs)}
-    n_runs = len(runs)
-
-    centres = {run: [] for run in range(n_runs)}
-    for step in range(max(ks)):
-        active = {run: cs for run, cs in centres.items() if len(cs) < run_k[run]}
-        if not active:
-            break
-        for r in _candidates(points, active, identity, seed, step).collect():
-            centres[r["run"]].append(list(r["c"]))
+    means, sizes = _summary(points, seed)
+    starts = {}
+    for k in ks if len(means) else ():
+        for restart in range(restarts):
+            start = _start(means, sizes, k, restart, seed)
+            starts.setdefault((k, *(round(x, 9) for c in start for x in c)), start)
+    centres = dict(enumerate(starts.values()))
 
     inertia = {}
     active = set(centres)
@@ -309,9 +338,8 @@ def fit_kmeans(
             active -= set(still) - _unsettled(points, still)
 
     best_centres, best_inertia = {}, {}
-    for run, (k, _r) in enumerate(runs):
-        if run not in inertia:
-            continue
+    for run in sorted(inertia):
+        k = len(centres[run])
         if k not in best_inertia or inertia[run] < best_inertia[k] - 1e-12:
             best_inertia[k] = inertia[run]
             best_centres[k] = centres[run]

@@ -91,3 +91,35 @@ def test_sweep_and_single_fit_agree(spark):
     sweep = clustering.fit_kmeans(g.points, (2, 3, 4), 4, 42)
     assert sweep.inertia[3] == pytest.approx(single.inertia[3], rel=1e-12)
     assert np.allclose(np.array(sweep.centres[3]), np.array(single.centres[3]))
+
+
+def _least_inertia(x, k, restarts, rnd):
+    """Plain k-means from random points, many times over."""
+    least = math.inf
+    for _ in range(restarts):
+        centres = x[rnd.sample(range(len(x)), k)]
+        for _ in range(60):
+            label = ((x[:, None, :] - centres) ** 2).sum(-1).argmin(1)
+            centres = np.array([x[label == j].mean(0) if (label == j).any() else centres[j] for j in range(k)])
+        least = min(least, ((x - centres[label]) ** 2).sum())
+    return least
+
+
+def _points(spark, x):
+    rows = [(i + 1, f"p{i}", [float(v) for v in r]) for i, r in enumerate(x)]
+    return spark.createDataFrame(rows, "ent_cod bigint, ent_nome string, z array<double>").repartition(3)
+
+
+def test_inertia_is_near_the_least_that_plain_restarts_find(spark):
+    rnd = random.Random(23)
+    x = np.array([[rnd.gauss(0, 1) ** 3 for _ in range(4)] for _ in range(500)] + [[9.0, 9.0, 9.0, 9.0]] * 250)
+    fit = clustering.fit_kmeans(_points(spark, x), (2, 5), 20, 42)
+    for k in (2, 5):
+        assert fit.inertia[k] <= 1.02 * _least_inertia(x, k, 50, rnd)
+
+
+def test_equal_points_and_no_points(spark):
+    x = np.array([[1.0, 0, 0, 0]] * 5 + [[0, 2.0, 0, 0]] * 4)
+    fit = clustering.fit_kmeans(_points(spark, x), (2, 3), 3, 42)
+    assert fit.inertia == {2: 0.0, 3: 0.0} and len(fit.centres[3]) == 3
+    assert clustering.fit_kmeans(_points(spark, x).filter("ent_cod < 0"), (3,), 3, 42).centres == {}
