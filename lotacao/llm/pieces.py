@@ -39,6 +39,19 @@ def _hash(text: bytes) -> int:
     return found
 
 
+class _Ends(dict):
+    """The last node of each word; words not met before are numbered downward from -1, in order of arrival."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = -len(self.new)
+        return -len(self.new)
+
+
 class Lattices:
     """The vocabulary, and the lattices of the words met so far.
 
@@ -67,7 +80,7 @@ class Lattices:
         self.forget()
 
     def forget(self) -> None:
-        self.ends: dict[str, int] = {}  # the last node of each word
+        self.ends = _Ends()
         self.sums, self.ids, self.starts = np.empty(0, np.float32), np.empty(0, np.int32), np.empty(0, np.int32)
         self.firsts = np.zeros(1, np.int32)  # each node's first edge
         self.nodes = 0
@@ -95,7 +108,8 @@ class Lattices:
         spelt = np.flatnonzero(np.repeat(bare[letters[:-1]], np.diff(letters)))
         return np.append(start, spelt), np.append(end, spelt + 1), np.append(ids, self.byte_ids[text[spelt]])
 
-    def _add(self, words: list[str]) -> None:
+    def _add(self, words: list[str]) -> np.ndarray:
+        """Keep the words' lattices; returns the last node of each."""
         text = np.frombuffer("".join(words).encode(), np.uint8)
         sizes = np.array([len(word.encode()) for word in words])
         ends = np.cumsum(sizes)
@@ -125,20 +139,23 @@ class Lattices:
         self.sums = np.concatenate([self.sums, sums.astype(np.float32)])
         self.ids = np.concatenate([self.ids, ids])
         self.starts = np.concatenate([self.starts, np.where(first, -1, self.nodes + start).astype(np.int32)])
-        self.ends.update(zip(words, (self.nodes + ends).tolist(), strict=True))
+        last = self.nodes + ends
+        self.ends.update(zip(words, last.tolist(), strict=True))
         self.nodes += len(text)
+        return last
 
     def sample(self, texts: list[str | None], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and the number of each text's."""
         if self.nodes > 5_000_000:
             self.forget()
         split = [WORD.findall(" " + text) if text else [] for text in texts]
-        new = set().union(*split).difference(self.ends)
-        if new:
-            self._add(list(new))
         sizes = np.array([len(words) for words in split])
         owner = np.repeat(np.arange(len(texts)), sizes)
         node = np.fromiter(map(self.ends.__getitem__, chain.from_iterable(split)), np.int32, len(owner))
+        if self.ends.new:
+            words, self.ends.new = self.ends.new, []
+            last, new = self._add(words), np.flatnonzero(node < 0)
+            node[new] = last[-1 - node[new]]
         number = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         state = seeds[owner] + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         left, steps = np.arange(len(owner)), []
@@ -193,10 +210,13 @@ def decoded_text(pieces: str | Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        surfaces, texts = lattices(model_file, 0.3).surfaces, []
-        for row in rows:
-            # The first piece starts with the space that encoding put before the text.
-            texts.append(b"".join(map(surfaces.__getitem__, row.values.to_numpy().tolist()))[1:] if row.is_valid else None)
-        return pc.cast(pa.array(texts, pa.binary()), pa.string())
+        sizes = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)))
+        # The pieces taken lie one after the other, so a text is what lies between its first and last one's ends.
+        taken = pa.array(lattices(model_file, 0.3).surfaces, pa.large_binary()).take(rows.flatten())
+        _, ends, letters = taken.buffers()
+        ends = np.frombuffer(ends, np.int64)[sizes] if len(taken) else np.zeros(len(sizes), np.int64)
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), letters])
+        # The first piece starts with the space that encoding put before the text.
+        return pc.if_else(rows.is_valid(), pc.binary_slice(texts, 1), None).cast(pa.string())
 
     return decoded(F.col(pieces) if isinstance(pieces, str) else pieces)
