@@ -215,8 +215,8 @@ def decoded_text(pieces: str | Column, model_file: str) -> Column:
         taken = pa.array(lattices(model_file, 0.3).surfaces, pa.large_binary()).take(rows.flatten())
         _, ends, letters = taken.buffers()
         ends = np.frombuffer(ends, np.int64)[sizes] if len(taken) else np.zeros(len(sizes), np.int64)
-        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), letters])
+        texts = pa.Array.from_buffers(pa.large_string(), len(rows), [None, pa.py_buffer(ends), letters])
         # The first piece starts with the space that encoding put before the text.
-        return pc.if_else(rows.is_valid(), pc.binary_slice(texts, 1), None).cast(pa.string())
+        return pc.if_else(rows.is_valid(), pc.utf8_slice_codeunits(texts, 1), None).cast(pa.string())
 
     return decoded(F.col(pieces) if isinstance(pieces, str) else pieces)
