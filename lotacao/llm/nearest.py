@@ -198,14 +198,19 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, widt
             if graph is None:
                 held, ids = np.concatenate(held), np.concatenate(ids)
                 # One more coordinate gives all points the same length, so that the nearest has the largest product.
-                more = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", held, held), 0))
+                # It is counted from that length, as one long vector would else take the short ones' precision.
+                squares = np.einsum("ij,ij->i", held, held)
+                more = -squares / (np.sqrt(np.maximum(longest - squares, 0)) + longest**0.5)
                 graph = Graph(np.column_stack([held, more]).astype(np.float32))
             queries = batch.filter(pa.array(asks))
             names, wanted = queries.column("id").to_numpy(), _matrix(queries.column("embedding"))
             for a in range(0, len(names), BATCH):
                 part = wanted[a : a + BATCH]
-                places = graph.nearest(np.column_stack([part, np.zeros(len(part))]).astype(np.float32), width)[:, : k + 1]
-                scores = np.einsum("ij,ikj->ik", part, held[places])
+                places = graph.nearest(np.column_stack([part, np.full(len(part), -(longest**0.5))]).astype(np.float32), width)[:, : 2 * k + 2]
+                # Exact scores choose among the nearest by the graph's rounded distances.
+                scores = np.where(places >= 0, np.einsum("ij,ikj->ik", part, held[places]), -np.inf)
+                best = np.lexsort((ids[places], -scores))[:, : k + 1]
+                places, scores = np.take_along_axis(places, best, 1), np.take_along_axis(scores, best, 1)
                 row, column = np.nonzero(places >= 0)
                 yield pa.record_batch([pa.array(names[a + row]), pa.array(ids[places[row, column]]), pa.array(scores[row, column])], names=["query_id", "stands_for", "score"])
 

@@ -2,7 +2,7 @@ import hashlib
 
 import numpy as np
 
-from lotacao.llm import lattice, vector_codes
+from lotacao.llm import lattice, nearest, vector_codes
 
 KIND = "vec_id long, embedding array<float>, label int, copies string"
 
@@ -87,3 +87,17 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert np.mean([r.component_id == c for r, c in zip(found, component)]) > 0.99
     assert all(r.n_links == 0 and r.component_id == r.vec_id and r.kept for r in found[n:])
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
+
+
+def test_one_very_long_vector_leaves_the_others_found(spark):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(3000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[17] *= 10_000
+    vectors = vectors.astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = nearest.nearest_neighbours(table.filter("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id"), table).collect()
+    products = vectors[::20].astype(np.float64) @ vectors.T.astype(np.float64)
+    products[np.arange(150), np.arange(150) * 20] = -np.inf
+    best = {(20 * q, int(v)) for q, row in enumerate(np.argsort(-products, axis=1)[:, :20]) for v in row}
+    assert len(found) == len(best) and len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.95 * len(best)
