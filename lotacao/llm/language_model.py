@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -284,8 +285,8 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame
     """Per document: doc_id, n_tokens, n_known, base_score and score, with logarithms to base 10.
 
     ``base_score`` sums the add-one probabilities of the words and the end; ``score`` is the text's
-    probability by the whole model. A null text counts as empty. doc_id must be unique. Words under the
-    model's least count take their counts from ``counts`` by a join.
+    probability by the whole model. A null text counts as empty. Rows may share a doc_id or have none. Words under
+    the model's least count take their counts from ``counts`` by a join.
     """
     spark, places = docs.sparkSession, model.tokens + model.distinct + 1
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -305,19 +306,23 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame
                 sums = [np.add.reduceat(np.where(read, x, 0), starts) for x in (np.log10(own), np.log10(share + left * own))]
                 ends = np.append(0, np.cumsum(np.add.reduceat(unread.astype(np.int64), starts))).astype(np.int32)
                 later = pa.StructArray.from_arrays([pa.array(hashes[unread].view(np.int64)), pa.array(share[unread]), pa.array(left[unread])], fields=list(rest))
-                yield pa.record_batch([batch.column(0).slice(at, len(part)), *map(pa.array, (n_tokens, n_known, *sums)), pa.ListArray.from_arrays(pa.array(ends), later)],
-                                      names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"])
+                digests = pa.array([xxhash.xxh3_128_digest(t or b"") for t in part], pa.binary())
+                yield pa.record_batch([batch.column(0).slice(at, len(part)), digests, *map(pa.array, (n_tokens, n_known, *sums)), pa.ListArray.from_arrays(pa.array(ends), later)],
+                                      names=["doc_id", "digest", "n_tokens", "n_known", "base_score", "score", "rest"])
 
     folder, passes = run_folder(spark, "scores"), 0
-    schema = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rest array<struct<hash long, share double, own double>>"
+    schema = f"doc_id {kind}, digest binary, n_tokens long, n_known long, base_score double, score double, rest array<struct<hash long, share double, own double>>"
     for shared in _shared_parts(spark, model):
         docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(partial(scored, shared), schema).write.mode("append").parquet(folder)
         passes += 1
     found = spark.read.schema(schema).parquet(folder)
-    rare = found.select("doc_id", F.inline("rest")).join(counts.filter(F.col("n") < model.least_count), "hash", "left")
+    rare = found.select("doc_id", "digest", F.inline("rest")).join(counts.filter(F.col("n") < model.least_count), "hash", "left")
     own = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(places))
-    summed = rare.groupBy("doc_id").agg(F.count("n").alias("more_known"), F.sum(F.log10(own)).alias("more_base"), F.sum(F.log10(F.col("share") + F.col("own") * own)).alias("more"))
-    if passes > 1:
-        found = found.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
-    plus = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
-    return found.join(summed, "doc_id", "left").select("doc_id", "n_tokens", plus("n_known", "more_known"), plus("base_score", "more_base"), plus("score", "more"))
+    sums = ["n_tokens", "n_known", "base_score", "score"]
+    more = rare.select("doc_id", "digest", F.lit(0).alias("rows"), F.lit(0).alias("n_tokens"), F.col("n").isNotNull().cast("long").alias("n_known"),
+                       F.log10(own).alias("base_score"), F.log10(F.col("share") + F.col("own") * own).alias("score"))
+    summed = found.select("doc_id", "digest", F.lit(1).alias("rows"), *sums).union(more).groupBy("doc_id", "digest").agg(
+        (F.sum("rows") / passes).cast("long").alias("rows"), *(F.sum(c).alias(c) for c in sums))
+    # Equal rows were added up; each gets its part back.
+    each = [(F.col(c) / F.col("rows")).cast("long" if c.startswith("n_") else "double").alias(c) for c in sums]
+    return summed.select("doc_id", *each, F.explode(F.sequence(F.lit(1), "rows"))).drop("col")

@@ -27,3 +27,19 @@ def test_filter_has_the_bigrams_of_every_training_document(spark):
     reader = language_model._Reader(model, first, part)
     for text in texts:
         assert (reader.read([*text.encode().split(), language_model.END])[2] >= 1).all()
+
+
+def test_rows_that_share_a_doc_id_or_have_none_keep_their_scores(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 2000)
+    monkeypatch.setattr(language_model, "MOST_WORDS", 100)
+    texts = sample_texts(count=60)
+    model, counts = language_model.train(documents(spark, texts))
+    monkeypatch.setattr(language_model, "PART_BITS", 3 * model.filter.bits)
+    scores = lambda docs: language_model.score(docs, model, counts).collect()
+    alone = {r.doc_id: r[1:] for r in scores(documents(spark, texts))}
+    named = [(None if i < 3 else 7 if i < 12 else i, i) for i in [*range(60), 9, 9, 40]]
+    found = scores(spark.createDataFrame([(name, texts[i]) for name, i in named], "doc_id long, text string").repartition(3))
+    order = lambda rows: sorted(rows, key=lambda r: (r[0] is not None, r))
+    expected = order([(name, *alone[i]) for name, i in named])
+    assert [r[0] for r in order(map(tuple, found))] == [r[0] for r in expected]
+    assert np.allclose([r[1:] for r in order(map(tuple, found))], [r[1:] for r in expected])
