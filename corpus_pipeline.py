@@ -1,7 +1,8 @@
 """Corpus preparation: quality rules, near duplicates, repeated passages, personal data, packing.
 
-Each stage takes what its predecessor kept. The stages before packing return the columns of documents. Those that
-look for copies tell rows apart by ``row_key``, which the first stage adds, as a doc_id may be missing or repeated.
+Each stage takes what its predecessor kept. The stages before packing return the columns of documents, whatever
+others these have. Those that look for copies tell rows apart by a key, which the first stage adds as the last column,
+as a doc_id may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -15,32 +16,38 @@ from lotacao.plans.workspace import run_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, each row with a unique ``row_key``."""
+    """Documents that pass the quality rules, each row with a unique key."""
     references = quality.language_references(docs)
     kept = docs.filter(quality.quality("text", "lang", references)["kept"])
-    return kept.withColumn("row_key", F.monotonically_increasing_id())
+    key = "row_key"
+    while key in (c.lower() for c in docs.columns):
+        key += "_"
+    return kept.withColumn(key, F.monotonically_increasing_id())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each near-duplicate component: that with the smallest doc_id, and of equal ones the first."""
+    keyed = docs.select(F.col(docs.columns[-1]).alias("key"), "doc_id", "text", F.struct("*").alias("document"))
     # Rows without a doc_id come last.
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    marked = simhash.near_duplicates(docs.select(order.alias("doc_id"), "text"))
-    first = marked.filter("doc_id.row_key = component_id.row_key").select("doc_id.row_key")
-    return docs.join(first, "row_key", "left_semi")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    marked = simhash.near_duplicates(keyed.select(order.alias("doc_id"), "text"))
+    first = marked.filter("doc_id.key = component_id.key").select("doc_id.key")
+    return keyed.join(first, "key", "left_semi").select("document.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without their repeated passages; one that consists of repeats goes."""
-    keyed = docs.withColumnsRenamed({"doc_id": "named", "row_key": "doc_id"})
-    cut = passages.without_repeats(keyed).drop("doc_id").withColumnRenamed("named", "doc_id")
+    """Documents without their repeated passages and the key; one that consists of repeats goes."""
+    key = docs.columns[-1]
+    keyed = docs.select(F.col(key).alias("doc_id"), "text", F.struct("*").alias("document"))
+    cut = passages.without_repeats(keyed)
     left = cut.filter((F.col("n_removed") == 0) | (F.col("kept_text") != ""))
-    return with_text(left, docs.drop("row_key"), F.col("kept_text"))
+    document = F.col("document").withField("text", F.col("kept_text"))
+    return with_text(left.select(document.alias("document")).select("document.*").drop(key), F.col("text"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with pseudonyms for personal data."""
-    return with_text(docs, docs, pseudonyms.pseudonymized("text", "documents"))
+    return with_text(docs, pseudonyms.pseudonymized("text", "documents"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +55,10 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"))
 
 
-def with_text(rows: DataFrame, like: DataFrame, text: Column) -> DataFrame:
-    """The columns of ``like`` with a new text, and n_chars in step with it."""
-    new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return rows.select(*(new[c].alias(c) if c in new else F.col(c) for c in like.columns))
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with a new text, and n_chars in step with it."""
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 
 STAGES = [
