@@ -27,13 +27,15 @@ from lotacao.plans.workspace import run_folder
 
 #: Stands for the end of a text, and for what precedes its first word; no word is white space.
 END = b"\n"
-#: Words whose counts are broadcast; the rest is joined.
+#: Words whose counts are broadcast; those of the rest are joined, which gives the same scores.
 MOST_WORDS = 1 << 21
 #: Bits of the filter for each training token, and most bits of a part, which a task holds.
 TOKEN_BITS, PART_BITS = 4, 1 << 30
 PROBES = 4
 SEGMENT_TOKENS = 4_000_000
 WEIGHTS = np.array([0, 0.02, 0.05, 0.1, 0.2, 0.3, 0.45, 0.6, 0.75, 0.9])
+#: A token with a rare word or predecessor: both hashes and counts (-1: to be joined), and its bigram's estimated count.
+_RARE = {"word": "long", "word_n": "long", "before": "long", "before_n": "long", "estimate": "double"}
 
 
 @dataclass(frozen=True)
@@ -185,14 +187,15 @@ class _Reader:
         self.known = np.zeros(0, np.int64)
 
     def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Hash and count of each word (-1: under the least count), its bigram's estimated count, and whether this part has it."""
+        """Hash and count of each word (-1: not in the model's table), its bigram's estimated count, and whether this part has it."""
         model, numbers = self.model, self.words.numbers(words)
         if self.words.restarts > self.restarts:
             self.known, self.restarts = np.zeros(0, np.int64), self.words.restarts
         new = self.words.hashes[len(self.known) :]
         if len(new):
+            absent = 0 if model.least_count == 1 else -1  # a table of all words tells which were never seen
             at = np.minimum(np.searchsorted(model.hashes, new), max(len(model.hashes) - 1, 0))
-            counts = np.where(model.hashes[at] == new, model.counts[at], -1) if len(model.hashes) else np.full(len(new), -1)
+            counts = np.where(model.hashes[at] == new, model.counts[at], absent) if len(model.hashes) else np.full(len(new), absent)
             self.known = np.append(self.known, counts)
         hashes = self.words.hashes[numbers]
         pairs, estimate = _pairs(hashes), np.zeros(len(words))
@@ -210,12 +213,28 @@ class _Reader:
             level += 1
         return hashes, self.known[numbers], estimate, here
 
-    def mixture(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Hash and count of each word, its share of its predecessor's count, the weight class of that count, and whether this part has its bigram."""
-        hashes, counts, estimate, here = self.read(words)
-        before = np.roll(counts, 1)
-        before = np.where(before < 0, max(self.model.least_count - 1, 1), before)
-        return hashes, counts, np.minimum(estimate / np.maximum(before, 1), 1), np.log2(np.maximum(before, 1)).astype(np.int64), here
+
+def _rare_tokens(hashes: np.ndarray, counts: np.ndarray, estimate: np.ndarray, chosen: np.ndarray) -> list[pa.Array]:
+    """Columns of ``_RARE`` for the chosen tokens.
+
+    A word that needs no join has the other one's hash, so that frequent words don't gather in one partition.
+    """
+    words, before = hashes.view(np.int64)[chosen], np.roll(hashes, 1).view(np.int64)[chosen]
+    word_n, before_n = counts[chosen], np.roll(counts, 1)[chosen]
+    columns = np.where(word_n < 0, words, before), word_n, np.where(before_n < 0, before, words), before_n, estimate[chosen]
+    return [pa.array(c) for c in columns]
+
+
+def _with_mixture(tokens: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
+    """Rare tokens with their word's count ``n``, own probability ``own``, bigram's ``share`` and weight class ``kind``."""
+    rare = counts.filter(F.col("n") < model.least_count)
+    for key in ("word", "before"):
+        count = F.when(F.col(f"{key}_n") < 0, F.coalesce("found", F.lit(0))).otherwise(F.col(f"{key}_n"))
+        tokens = tokens.join(rare.select(F.col("hash").alias(key), F.col("n").alias("found")), key, "left").withColumn(f"{key}_n", count).drop("found")
+    before = F.greatest("before_n", F.lit(1))
+    return tokens.withColumns({
+        "n": F.col("word_n"), "own": (F.col("word_n") + 1) / F.lit(float(model.tokens + model.distinct + 1)),
+        "share": F.least(F.col("estimate") / before, F.lit(1.0)), "kind": F.length(F.bin(before)) - 1})
 
 
 def _shared_parts(spark: SparkSession, model: LanguageModel) -> Iterator[Broadcast]:
@@ -226,33 +245,46 @@ def _shared_parts(spark: SparkSession, model: LanguageModel) -> Iterator[Broadca
         shared.destroy()  # the pass is written; the driver's copy goes too
 
 
-def _best_weights(texts: DataFrame, model: LanguageModel) -> np.ndarray:
+def _best_weights(texts: DataFrame, model: LanguageModel, counts: DataFrame) -> np.ndarray:
     """For each weight class the weight that gives the texts the highest probability."""
     total = np.zeros((64, len(WEIGHTS)))
     for shared in _shared_parts(texts.sparkSession, model):
-        total += _weight_scores(texts, shared)
+        for row in _weight_scores(texts, shared, model, counts).collect():
+            total[row["kind"]] += row["scores"]
     return WEIGHTS[total.argmax(axis=1)]
 
 
-def _weight_scores(texts: DataFrame, shared: Broadcast) -> np.ndarray:
-    """Logarithm of the probability that each weight gives to the words whose bigrams the part has, by weight class."""
+def _weight_scores(texts: DataFrame, shared: Broadcast, model: LanguageModel, counts: DataFrame) -> DataFrame:
+    """Per weight class ``kind``: ``scores``, the log10 probability that each weight gives to the words whose bigrams the part has."""
+    fields = [("kind", pa.int32()), ("scores", pa.list_(pa.float64())), *((c, pa.float64() if t == "double" else pa.int64()) for c, t in _RARE.items())]
+
+    def rows(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        return pa.record_batch([columns.get(c, pa.nulls(size, t)) for c, t in fields], schema=pa.schema(fields))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, sums = _Reader(*shared.value), np.zeros((64, len(WEIGHTS)))
         for batch in batches:
             for _, part in slices(batch.column(0), 1_500_000):
-                *found, here = reader.mixture(_flat(part)[0])
-                _, counts, share, kind = (c[here] for c in found)
-                own = (np.maximum(counts, 0) + 1) / (reader.model.tokens + reader.model.distinct + 1)
+                hashes, known, estimate, here = reader.read(_flat(part)[0])
+                before = np.roll(known, 1)
+                whole = (known >= 0) & (before >= 0)
+                if (rare := here & ~whole).any():
+                    yield rows(dict(zip(_RARE, _rare_tokens(hashes, known, estimate, rare), strict=True)))
+                known, before, estimate = (c[here & whole] for c in (known, np.maximum(before, 1), estimate))
+                own, share = (known + 1) / (reader.model.tokens + reader.model.distinct + 1), np.minimum(estimate / before, 1)
                 for k, weight in enumerate(WEIGHTS):
-                    sums[:, k] += np.bincount(kind, np.log10(weight * share + (1 - weight) * own), 64)
-        kinds, weights = np.indices(sums.shape)
-        yield pa.record_batch([pa.array(kinds.ravel()), pa.array(weights.ravel()), pa.array(sums.ravel())], names=["kind", "weight", "score"])
+                    sums[:, k] += np.bincount(np.log2(before).astype(np.int64), np.log10(weight * share + (1 - weight) * own), 64)
+        yield rows({"kind": pa.array(np.arange(64, dtype=np.int32)), "scores": pa.array(sums.tolist(), fields[1][1])})
 
-    total = np.zeros((64, len(WEIGHTS)))
-    for row in texts.mapInArrow(scored, "kind long, weight long, score double").groupBy("kind", "weight").agg(F.sum("score").alias("score")).collect():
-        total[row["kind"], row["weight"]] = row["score"]
-    return total
+    folder = run_folder(texts.sparkSession, "weights")
+    schema = ", ".join(["kind int", "scores array<double>", *(f"{c} {t}" for c, t in _RARE.items())])
+    texts.mapInArrow(scored, schema).write.parquet(folder)
+    found = texts.sparkSession.read.schema(schema).parquet(folder)
+    each = F.array(*(F.log10(F.lit(float(w)) * F.col("share") + F.lit(float(1 - w)) * F.col("own")) for w in WEIGHTS))
+    rare = _with_mixture(found.filter("scores IS NULL").select(*_RARE), model, counts).select("kind", each.alias("scores"))
+    both = found.filter("scores IS NOT NULL").select("kind", "scores").union(rare)
+    return both.groupBy("kind").agg(F.array(*(F.sum(F.col("scores")[k]) for k in range(len(WEIGHTS)))).alias("scores"))
 
 
 def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
@@ -277,7 +309,7 @@ def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     order = np.argsort(hashes)
     bigrams = bigram_filter(docs.filter(~chooses).select(F.col("text").cast("binary")), tokens)
     model = LanguageModel(tokens, distinct, hashes[order], frequent.column("n").to_numpy()[order], 1 << level, bigrams, np.zeros(64))
-    weights = _best_weights(docs.filter(chooses).select(F.col("text").cast("binary")), model)
+    weights = _best_weights(docs.filter(chooses).select(F.col("text").cast("binary")), model, counts)
     return replace(model, filter=bigram_filter(texts, tokens), weights=weights), counts
 
 
@@ -286,41 +318,42 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame
 
     ``base_score`` sums the add-one probabilities of the words and the end; ``score`` is the text's
     probability by the whole model. A null text counts as empty. Rows may share a doc_id or have none. Words under
-    the model's least count take their counts from ``counts`` by a join.
+    the model's least count, also as predecessors, take their counts from ``counts`` by a join.
     """
     spark, places = docs.sparkSession, model.tokens + model.distinct + 1
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rest = pa.struct([("hash", pa.int64()), ("share", pa.float64()), ("own", pa.float64())])
 
     def scored(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(*shared.value)
         for batch in batches:
             for at, part in slices(batch.column(1), 1_500_000):
                 words, sizes = _flat(part)
-                hashes, counts, share, level, here = reader.mixture(words)
-                weight = reader.model.weights[level]
-                share, left, read, unread = weight * share, 1 - weight, here & (counts >= 0), here & (counts < 0)
-                own = (np.maximum(counts, 0) + 1) / places
+                hashes, counts, estimate, here = reader.read(words)
+                before = np.roll(counts, 1)
+                read = here & (counts >= 0) & (before >= 0)
+                unread, before = here & ~read, np.maximum(before, 1)
+                weight, own = reader.model.weights[np.log2(before).astype(np.int64)], (np.maximum(counts, 0) + 1) / places
+                mixed = weight * np.minimum(estimate / before, 1) + (1 - weight) * own
                 starts = np.cumsum(sizes) - sizes
-                n_tokens, n_known = (np.add.reduceat(x.astype(np.int64), starts) for x in (here, read))
-                sums = [np.add.reduceat(np.where(read, x, 0), starts) for x in (np.log10(own), np.log10(share + left * own))]
+                n_tokens, n_known = (np.add.reduceat(x.astype(np.int64), starts) for x in (here, read & (counts > 0)))
+                sums = [np.add.reduceat(np.where(read, x, 0), starts) for x in (np.log10(own), np.log10(mixed))]
                 ends = np.append(0, np.cumsum(np.add.reduceat(unread.astype(np.int64), starts))).astype(np.int32)
-                later = pa.StructArray.from_arrays([pa.array(hashes[unread].view(np.int64)), pa.array(share[unread]), pa.array(left[unread])], fields=list(rest))
+                later = pa.StructArray.from_arrays(_rare_tokens(hashes, counts, estimate, unread), list(_RARE))
                 digests = pa.array([xxhash.xxh3_128_digest(t or b"") for t in part], pa.binary())
                 yield pa.record_batch([batch.column(0).slice(at, len(part)), digests, *map(pa.array, (n_tokens, n_known, *sums)), pa.ListArray.from_arrays(pa.array(ends), later)],
                                       names=["doc_id", "digest", "n_tokens", "n_known", "base_score", "score", "rest"])
 
     folder, passes = run_folder(spark, "scores"), 0
-    schema = f"doc_id {kind}, digest binary, n_tokens long, n_known long, base_score double, score double, rest array<struct<hash long, share double, own double>>"
+    schema = f"doc_id {kind}, digest binary, n_tokens long, n_known long, base_score double, score double, rest array<struct<{', '.join(f'{c} {t}' for c, t in _RARE.items())}>>"
     for shared in _shared_parts(spark, model):
         docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(partial(scored, shared), schema).write.mode("append").parquet(folder)
         passes += 1
     found = spark.read.schema(schema).parquet(folder)
-    rare = found.select("doc_id", "digest", F.inline("rest")).join(counts.filter(F.col("n") < model.least_count), "hash", "left")
-    own = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(places))
+    rare = _with_mixture(found.select("doc_id", "digest", F.inline("rest")), model, counts)
     sums = ["n_tokens", "n_known", "base_score", "score"]
-    more = rare.select("doc_id", "digest", F.lit(0).alias("rows"), F.lit(0).alias("n_tokens"), F.col("n").isNotNull().cast("long").alias("n_known"),
-                       F.log10(own).alias("base_score"), F.log10(F.col("share") + F.col("own") * own).alias("score"))
+    weight = F.array(*(F.lit(float(w)) for w in model.weights))[F.col("kind")]
+    more = rare.select("doc_id", "digest", F.lit(0).alias("rows"), F.lit(0).alias("n_tokens"), (F.col("n") > 0).cast("long").alias("n_known"),
+                       F.log10("own").alias("base_score"), F.log10(weight * F.col("share") + (1 - weight) * F.col("own")).alias("score"))
     summed = found.select("doc_id", "digest", F.lit(1).alias("rows"), *sums).union(more).groupBy("doc_id", "digest").agg(
         (F.sum("rows") / passes).cast("long").alias("rows"), *(F.sum(c).alias(c) for c in sums))
     # Equal rows were added up; each gets its part back.

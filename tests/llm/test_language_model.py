@@ -43,3 +43,17 @@ def test_rows_that_share_a_doc_id_or_have_none_keep_their_scores(spark, monkeypa
     expected = order([(name, *alone[i]) for name, i in named])
     assert [r[0] for r in order(map(tuple, found))] == [r[0] for r in expected]
     assert np.allclose([r[1:] for r in order(map(tuple, found))], [r[1:] for r in expected])
+
+
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, monkeypatch):
+    docs = documents(spark, sample_texts(count=150))
+
+    def scores():
+        model, counts = language_model.train(docs.filter("doc_id % 5 > 0"))
+        return model, language_model.score(docs, model, counts).toPandas().set_index("doc_id").sort_index()
+
+    model, whole = scores()
+    monkeypatch.setattr(language_model, "MOST_WORDS", 50)
+    smaller, joined = scores()
+    assert model.least_count == 1 < smaller.least_count and (model.weights == smaller.weights).all()
+    assert (joined[["n_tokens", "n_known"]] == whole[["n_tokens", "n_known"]]).all(axis=None) and np.allclose(joined, whole)
