@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from lotacao.llm.words import BASE, slices
 from lotacao.plans.workspace import run_folder
 
-#: Words that a language's histograms need: with fewer, its most frequent words are a matter of chance.
-LEAST_REFERENCE_WORDS = 2_000
 #: Characters that count as symbols.
 SYMBOLS = b"#*$%&|<>"
 _WHITE = b" \t\n\x0b\x0c\r"
@@ -53,7 +51,8 @@ class Limits:
     """Bounds of the rules.
 
     Distances lie between 0 and 1. A histogram of n words strays from its language by chance, about as
-    1 / sqrt(n), so each bound is a base plus an allowance over sqrt(n).
+    1 / sqrt(n), so each bound is a base plus an allowance over sqrt(n). A reference of few words strays in the
+    same way, and its most frequent words are partly a matter of chance, so it widens both bounds.
     """
 
     least_words: int = 50
@@ -63,6 +62,7 @@ class Limits:
     class_allowance: float = 0.8
     word_distance: float = 0.36
     word_allowance: float = 1.0
+    reference_allowance: float = 3.0
 
 
 def js_distance(p: np.ndarray, q: np.ndarray) -> float:
@@ -94,10 +94,11 @@ def distinct_texts(texts: DataFrame) -> DataFrame:
     return single.union(marked.join(repeated, "hash", "left_semi").select("lang", "text").distinct())
 
 
-def language_references(docs: DataFrame, common: int = 100) -> dict[str | None, tuple[np.ndarray, dict[bytes, int], np.ndarray]]:
+def language_references(docs: DataFrame, common: int = 100, least_words: int = Limits.least_words_to_compare) -> dict[str | None, tuple[np.ndarray, dict[bytes, int], np.ndarray]]:
     """Per language: class histogram, the ``common`` most frequent words with their places, and their counts.
 
-    The last count is that of all other words. Languages with under ``LEAST_REFERENCE_WORDS`` words have no reference.
+    The last count is that of all other words. Languages with under ``least_words`` words have no reference: none of
+    their texts is long enough to be compared.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +135,7 @@ def language_references(docs: DataFrame, common: int = 100) -> dict[str | None,
         counts.withColumn("place", F.row_number().over(order))
         .filter(F.col("place") <= common)
         .withColumn("total", total)
-        .filter(F.col("total") >= LEAST_REFERENCE_WORDS)
+        .filter(F.col("total") >= least_words)
         .collect()
     )
     by_lang = defaultdict(list)
@@ -189,16 +190,17 @@ def quality(text: str | Column, lang: str | Column, references: dict, limits: Li
                 reference = references.get(own)
                 classes = CLASSES @ counts
                 frequent = Counter(text.lower().split())
-                by_class = by_word = 0.0
+                by_class = by_word = widened = 0.0
                 if reference:
                     shares_of_classes, places, shares = reference
                     seen = np.array([frequent[w] for w in places])
                     by_class = js_distance(classes, shares_of_classes)
                     by_word = js_distance(np.append(seen, n - seen.sum()), shares)
+                    widened = limits.reference_allowance / shares.sum() ** 0.5
                 root = max(n, 1) ** 0.5
                 far = n >= limits.least_words_to_compare and (
-                    by_class > limits.class_distance + limits.class_allowance / root
-                    or by_word > limits.word_distance + limits.word_allowance / root
+                    by_class > limits.class_distance + limits.class_allowance / root + widened
+                    or by_word > limits.word_distance + limits.word_allowance / root + widened
                 )
                 chars = len(text) - int(counts[0x80:0xC0].sum()) - int(counts[list(_WHITE)].sum())
                 rows.append((n, chars, int(counts[list(SYMBOLS)].sum()), _duplicate_lines(text), repeated, failed, by_class, by_word, not failed and not far))

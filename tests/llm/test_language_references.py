@@ -28,3 +28,9 @@ def test_small_languages_are_not_measured_by_large_ones(spark):
     junk = ("xb", " ".join(f"#{k}|" for k in range(150)))
     found = kept(spark, [*some, *few, junk, *large])
     assert all(found[:22]) and not found[22]
+
+
+def test_verdicts_do_not_turn_as_a_language_grows(spark):
+    texts = prose(2, "cfghjkmpquvw", 40)
+    for count in (1, 3, 8, 12, 14, 20, 40):
+        assert all(kept(spark, [("xb", t) for t in texts[:count]]))
