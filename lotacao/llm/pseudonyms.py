@@ -93,6 +93,12 @@ def _digits(text: Column) -> Column:
     return F.split(F.regexp_replace(text, "[^0-9]", ""), "(?<=.)(?=.)").cast("array<int>")
 
 
+def _spaced_alike(text: Column, number: Column) -> Column:
+    """The text with the digits of ``number``, as many as its own, in place of them."""
+    place = lambda i: F.length(F.regexp_replace(F.substring(text, F.lit(1), i + 1), "[^0-9]", ""))
+    return F.array_join(F.transform(_letters(text), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(number, place(i), F.lit(1))).otherwise(c)), "")
+
+
 def card_alike(text: Column, key: str) -> Column:
     """Another valid card number with the same separators and first digit; an invalid one stays.
 
@@ -109,10 +115,14 @@ def _valid_alike(text: Column, key: str) -> Column:
     new = F.concat(F.slice(digits, 1, 1), permuted(body, F.transform(body, lambda _: F.lit(10)), key).cast("array<int>"))
     check = F.pmod(-_luhn_sum(F.concat(new, F.array(F.lit(0)))), F.lit(10))
     number = F.concat(F.array_join(new.cast("array<string>"), ""), check.cast("string"))
-    letters = _letters(text)
-    place = lambda i: F.length(F.regexp_replace(F.substring(text, F.lit(1), i + 1), "[^0-9]", ""))
-    spaced = F.array_join(F.transform(letters, lambda c, i: F.when(c.rlike("[0-9]"), F.substring(number, place(i), F.lit(1))).otherwise(c)), "")
-    return F.when(_luhn_sum(digits) % 10 == 0, spaced).otherwise(text)
+    return F.when(_luhn_sum(digits) % 10 == 0, _spaced_alike(text, number)).otherwise(text)
+
+
+def phone_alike(text: Column, key: str) -> Column:
+    """Another number with the same separators; it depends on the digits alone, so all notations of a number stay linked."""
+    digits = _digits(text)
+    new = permuted(digits, F.transform(digits, lambda _: F.lit(10)), key)
+    return _spaced_alike(text, F.array_join(new.cast("array<string>"), ""))
 
 
 def address_alike(text: Column, key: str) -> Column:
@@ -148,7 +158,7 @@ def pseudonym(found: Column, key: str) -> Column:
     mail = F.concat(written_alike(F.substring_index(found, "@", 1), key), F.lit("@"), F.substring_index(found, "@", -1))
     kinds = [(found.contains("@"), mail), (whole(ADDRESS), address_alike(found, key)), (whole(DATE), date_alike(found, key)),
              (whole(CARD), card_alike(found, key))]
-    return reduce(lambda rest, kind: F.when(kind[0], kind[1]).otherwise(rest), reversed(kinds), written_alike(found, key))
+    return reduce(lambda rest, kind: F.when(kind[0], kind[1]).otherwise(rest), reversed(kinds), phone_alike(found, key))
 
 
 def pseudonymized(text: str | Column, key: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's ``spark.lotacao.pseudonymSecret``; without one, a new random key, which links values within one run only."""
+    return spark.conf.get("spark.lotacao.pseudonymSecret", None) or secrets.token_hex(16)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -75,7 +81,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with their personal data replaced by pseudonyms."""
-    return documents(spark, folder).select("doc_id", pseudonyms.pseudonymized("text", "documents").alias("text"))
+    return documents(spark, folder).select("doc_id", pseudonyms.pseudonymized("text", pseudonym_key(spark)).alias("text"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

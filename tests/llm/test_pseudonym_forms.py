@@ -3,6 +3,7 @@ import re
 from pyspark.sql import functions as F
 
 from lotacao.llm.pseudonyms import pseudonymized
+from lotacao.llm.queries import pseudonym_key
 
 
 def replaced(spark, texts):
@@ -34,3 +35,21 @@ def test_dates_of_both_slashed_orders_stay_apart(spark):
     days = spark.range(2000).select(F.date_add(F.lit("1985-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
     texts = days.select(F.date_format("day", "dd/MM/yyyy").alias("text")).union(days.filter("day(day) > 12").select(F.date_format("day", "MM/dd/yyyy")))
     assert texts.select(pseudonymized("text", "key")).distinct().count() == texts.count()
+
+
+def test_notations_of_a_telephone_number_stay_linked(spark):
+    # Telephone numbers are made up for the test.
+    found = replaced(spark, ["555-123-4567", "(555) 123-4567", "555.123.4567", "555-123-4568"])
+    digits = [re.sub(r"\D", "", text) for text in found]
+    assert digits[0] == digits[1] == digits[2] != digits[3] and digits[0] != "5551234567"
+    assert re.fullmatch(r"\(\d{3}\) \d{3}-\d{4}", found[1])
+
+
+def test_key_comes_from_the_session_or_is_new(spark):
+    setting = "spark.lotacao.pseudonymSecret"
+    assert pseudonym_key(spark) != pseudonym_key(spark)
+    spark.conf.set(setting, "chosen for the test")
+    try:
+        assert pseudonym_key(spark) == "chosen for the test"
+    finally:
+        spark.conf.unset(setting)
