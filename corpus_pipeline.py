@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotacao.llm import packing, passages, pseudonyms, quality, simhash
-from lotacao.llm.queries import tokenizer
+from lotacao.llm.queries import pseudonym_key, tokenizer
 from lotacao.plans.workspace import run_folder
 
 
@@ -46,8 +46,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with pseudonyms for personal data."""
-    return with_text(docs, pseudonyms.pseudonymized("text", "documents"))
+    """Documents with pseudonyms for personal data, by the session's key."""
+    return with_text(docs, pseudonyms.pseudonymized("text", pseudonym_key(spark)))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
