@@ -14,9 +14,18 @@ from lotacao.llm import packing, passages, pseudonyms, quality, simhash
 from lotacao.llm.queries import pseudonym_key, tokenizer
 from lotacao.plans.workspace import run_folder
 
+#: Most bytes of a batch of texts handed to Python. A task holds several copies of a batch, inside and outside Spark's heap.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's limit for batches to ``BATCH_BYTES``; Spark reads it when a stage's result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, each row with a unique key."""
+    bound_batches(spark)
     references = quality.language_references(docs)
     kept = docs.filter(quality.quality("text", "lang", references)["kept"])
     key = "row_key"
@@ -27,6 +36,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each near-duplicate component: that with the smallest doc_id, and of equal ones the first."""
+    bound_batches(spark)
     keyed = docs.select(F.col(docs.columns[-1]).alias("key"), "doc_id", "text", F.struct("*").alias("document"))
     # Rows without a doc_id come last.
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
@@ -37,6 +47,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without their repeated passages and the key; one that consists of repeats goes."""
+    bound_batches(spark)
     key = docs.columns[-1]
     keyed = docs.select(F.col(key).alias("doc_id"), "text", F.struct("*").alias("document"))
     cut = passages.without_repeats(keyed)
@@ -52,6 +63,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the documents' pieces and their places in sequences of 2,048 tokens."""
+    bound_batches(spark)
     return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"))
 
 
