@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +100,7 @@ def fill(lengths: np.ndarray, capacity: int, last: bool) -> tuple[np.ndarray, np
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit numbers; starts afresh once it holds ``limit`` words."""
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 150_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
@@ -134,10 +135,21 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def _packed(pool: list[tuple], capacity: int, last: bool, first: int, schema: pa.Schema) -> tuple[pa.RecordBatch, int]:
-    lengths = np.array([p[3] for p in pool], np.int64)
-    sequence, offset = fill(lengths, capacity, last)
-    columns = [pa.array(c, f.type) for c, f in zip(zip(*pool, strict=True), schema, strict=False)]
+def _pieces(doc_ids: pa.Array, encoded: list[bytes], end: bytes, capacity: int) -> list[pa.Array]:
+    """doc_id, piece, start, length and ids of the documents' pieces; the ids share one buffer."""
+    sizes = np.array([len(ids) // 4 + 1 for ids in encoded], np.int64)
+    pieces = -(-sizes // capacity)
+    owner = np.repeat(np.arange(len(sizes)), pieces)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    length = np.minimum(sizes[owner] - number * capacity, capacity)
+    edges = np.append(0, np.cumsum(4 * length)).astype(np.int32)
+    ids = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(edges), pa.py_buffer(end.join([*encoded, b""]))])
+    return [doc_ids.take(pa.array(owner)), pa.array(number.astype(np.int32)), pa.array(number * capacity), pa.array(length), ids]
+
+
+def _packed(pool: list[list[pa.Array]], capacity: int, last: bool, first: int, schema: pa.Schema) -> tuple[pa.RecordBatch, int]:
+    columns = [pa.concat_arrays(parts) for parts in zip(*pool, strict=True)]
+    sequence, offset = fill(columns[3].to_numpy(), capacity, last)
     numbers = pa.array(sequence + first, mask=sequence < 0)
     return pa.record_batch([*columns, numbers, pa.array(offset)], schema=schema), first + int(sequence.max(initial=-1)) + 1
 
@@ -169,28 +181,24 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pool, tokens, number, kinds = word_ids(tokenizer_file), [], 0, _numbers_from(0), None
         for batch in batches:
-            doc_ids = batch.column(0).to_pylist()
             kinds = kinds or types(batch.column(0).type)
             for start, texts in slices(batch.column(1)):
-                for doc_id, ids in zip(doc_ids[start:], words.encode(texts), strict=False):
-                    ids += end
-                    for n, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[at : at + 4 * capacity]
-                        pool.append((doc_id, n, at // 4, len(part) // 4, part))
-                    tokens += len(ids) // 4
+                pool.append(_pieces(batch.column(0).slice(start, len(texts)), words.encode(texts), end, capacity))
+                tokens += pc.sum(pool[-1][3]).as_py()
                 if tokens >= pool_tokens:
                     full, number = _packed(pool, capacity, False, number, kinds)
                     yield full
                     pool, tokens = [], 0
         if pool:
             yield _packed(pool, capacity, False, number, kinds)[0]
+        words.clear()  # Spark keeps idle workers, more than there are cores
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pool, tokens, number, kinds = [], 0, _numbers_from(1), None
         for batch in batches:
             kinds = kinds or types(batch.column(0).type)
-            pool += zip(*(c.to_pylist() for c in batch.columns[:5]), strict=True)
-            tokens += sum(batch.column(3).to_pylist())
+            pool.append(batch.columns[:5])
+            tokens += pc.sum(batch.column(3)).as_py() or 0
             if tokens >= 2 * pool_tokens:
                 full, number = _packed(pool, capacity, True, number, kinds)
                 yield full
