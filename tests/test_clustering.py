@@ -123,3 +123,14 @@ def test_equal_points_and_no_points(spark):
     fit = clustering.fit_kmeans(_points(spark, x), (2, 3), 3, 42)
     assert fit.inertia == {2: 0.0, 3: 0.0} and len(fit.centres[3]) == 3
     assert clustering.fit_kmeans(_points(spark, x).filter("ent_cod < 0"), (3,), 3, 42).centres == {}
+
+
+def test_silhouette_deals_entities_into_few_blocks(spark):
+    rnd = np.random.default_rng(5)
+    x, lab = rnd.normal(size=(600, 2)), rnd.integers(0, 3, 600)
+    rows = [(i // 2, f"p{i % 2}", x[i].tolist(), int(lab[i])) for i in range(600)]
+    pts = spark.createDataFrame(rows, "ent_cod bigint, ent_nome string, z array<double>, cluster int").cache()
+    # Each entity gives a row for each block it meets, so their number may not grow with the entities.
+    blocks, n = clustering._blocks(clustering._one_labelling(pts)[0], 8, "q")
+    assert blocks.count() <= n == clustering.MOST_BLOCKS
+    assert clustering.silhouette(pts, block_size=8).first().silhouette == pytest.approx(_brute_silhouette(x, lab), abs=1e-9)
