@@ -1,5 +1,7 @@
 import math
 
+from pyspark.sql import functions as F
+
 from lotacao.operators import align
 from lotacao.plans import landed
 from lotacao.sources.monthly_reports import kept_lines
@@ -24,6 +26,12 @@ def test_tasks_that_hold_entity_months_grow_with_the_exports(spark, monkeypatch)
     assert data.aligned.rdd.getNumPartitions() == math.ceil(size / (size // 40))
 
 
+def test_a_task_holds_the_months_of_a_few_exports(spark):
+    # Only the stated length counts here; the contents are empty.
+    files = landed_files(spark, [("a.csv", "", "utf-8", 0)]).withColumn("length", F.lit(1 << 30).cast("bigint"))
+    assert landed.LandedData(spark, report_files=files)._entity_tasks() >= 128
+
+
 def test_packed_lines_keep_months_and_cells(spark):
     packed = align.packed_lines(kept_lines(_data(spark).lines))
     got = {(r.ent_nome, r.ent_cod % 100): (r.periodos, r.valores) for r in packed.collect()}
