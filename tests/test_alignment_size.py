@@ -40,3 +40,10 @@ def test_packed_lines_keep_months_and_cells(spark):
     rows = {(r.ent_nome, r.competencia): r.aih_aprovadas for r in _data(spark).aligned.filter("ent_cod % 100 = 7").collect()}
     assert rows == {("Alfa", "2024-12"): 1, ("Alfa", "2025-01"): 7, ("Alfa", "2025-02"): 3,
                     ("Beta", "2024-12"): 4, ("Beta", "2025-01"): None, ("Beta", "2025-02"): None}
+
+
+def test_lines_are_shared_out_by_entity_once_and_unsorted(spark, capsys):
+    _data(spark).aligned.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan[plan.index("Exchange"):]  # below it is what reads the exports
