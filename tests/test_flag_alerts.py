@@ -68,3 +68,18 @@ def test_a_batch_leaves_other_entities_alone(spark, scratch_dir):
     query.stop()
     log = spark.read.parquet(f"{scratch_dir}/log")
     assert sorted((r.lote, r.ent_cod % 10) for r in log.collect()) == sorted((n, e) for n, export in enumerate(EXPORTS) for e in export[3])
+
+
+def test_a_batch_opens_few_partitions_of_the_state(spark, scratch_dir):
+    lay_out(f"{scratch_dir}/landing", EXPORTS[:2])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = flags.start_flag_alerts(spark, f"{scratch_dir}/landing", f"{scratch_dir}/log", f"{scratch_dir}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+        query.processAllAvailable()
+        query.stop()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(f"{scratch_dir}/checkpoint/state/0") if name.isdigit()]
+    assert 0 < len(partitions) <= 2 * spark.sparkContext.defaultParallelism
